@@ -51,7 +51,7 @@ def strip_ws(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """Strict YYYY-MM-DD date; null for anything else, including 2008-02-30."""
     s = strip_ws(text)
-    return F.when(s.rlike(_DATE_RE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_DATE_RE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_int(text: Column) -> Column:

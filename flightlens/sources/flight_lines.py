@@ -74,3 +74,57 @@ def quarantine_flight_lines(lines: DataFrame) -> DataFrame:
     """Every line whose parse is flagged, unchanged, with the reason."""
     parsed = parse_flight_fields(lines, "value", keep=["file_name", "line_no", "value"])
     return parsed.where(F.col("parse_error").isNotNull()).select("file_name", "line_no", "value", "parse_error")
+
+
+# The parse restated in plain SQL over a view ``flight_lines``, for tests.
+_FIELD_SQL = r"""
+WITH split AS (
+  SELECT {keep}, string_split(regexp_replace({value}, ',+$', ''), ',') AS f
+  FROM {source}
+), raw AS (
+  SELECT {keep}, len(f) < 5 AS short, f[1] AS r_date, f[2] AS carrier, f[3] AS flight_num, f[4] AS origin,
+         f[5] AS dest, f[6] AS r_dep_time, f[7] AS r_dep_delay, f[8] AS arr_time, f[9] AS r_arr_delay,
+         regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_date,
+         regexp_replace(f[6], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_dep_time,
+         regexp_replace(f[7], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_dep_delay,
+         regexp_replace(f[9], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_arr_delay
+  FROM split
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(t_date, '%Y-%m-%d') AS DATE) END AS p_date,
+    CASE WHEN regexp_full_match(t_dep_time, '[+-]?[0-9]+') THEN TRY_CAST(t_dep_time AS INTEGER) END AS p_dep_time,
+    CASE WHEN regexp_full_match(t_dep_delay, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(t_dep_delay AS DOUBLE)) THEN TRY_CAST(t_dep_delay AS DOUBLE) END AS p_dep_delay,
+    CASE WHEN regexp_full_match(t_arr_delay, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(t_arr_delay AS DOUBLE)) THEN TRY_CAST(t_arr_delay AS DOUBLE) END AS p_arr_delay
+  FROM raw
+), parsed AS (
+  SELECT {keep},
+    CASE WHEN NOT short THEN p_date END AS flight_date,
+    CASE WHEN NOT short THEN carrier END AS carrier,
+    CASE WHEN NOT short THEN flight_num END AS flight_num,
+    CASE WHEN NOT short THEN origin END AS origin,
+    CASE WHEN NOT short THEN dest END AS dest,
+    CASE WHEN NOT short THEN p_dep_time END AS dep_time,
+    CASE WHEN NOT short THEN p_dep_delay END AS dep_delay,
+    CASE WHEN NOT short THEN arr_time END AS arr_time,
+    CASE WHEN NOT short THEN p_arr_delay END AS arr_delay,
+    CASE WHEN short THEN 'short_line'
+         WHEN r_date IS NOT NULL AND p_date IS NULL THEN 'flight_date'
+         WHEN r_dep_time IS NOT NULL AND p_dep_time IS NULL THEN 'dep_time'
+         WHEN r_dep_delay IS NOT NULL AND p_dep_delay IS NULL THEN 'dep_delay'
+         WHEN r_arr_delay IS NOT NULL AND p_arr_delay IS NULL THEN 'arr_delay' END AS parse_error
+  FROM typed
+)
+"""
+
+PARSE_FLIGHT_LINES_SQL = (
+    _FIELD_SQL.format(keep="file_name, line_no", value="value", source="flight_lines")
+    + "SELECT * FROM parsed"
+)
+
+QUARANTINE_FLIGHT_LINES_SQL = (
+    _FIELD_SQL.format(keep="file_name, line_no, value", value="value", source="flight_lines")
+    + "SELECT file_name, line_no, value, parse_error FROM parsed WHERE parse_error IS NOT NULL"
+)

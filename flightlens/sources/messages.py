@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schema import MESSAGE_SCHEMA
-from flightlens.sources.flight_lines import parse_flight_fields
+from flightlens.sources.flight_lines import _FIELD_SQL, parse_flight_fields
 
 # The yearly topics of the flight feed.
 ALL_YEARS = tuple(range(1988, 2009))
@@ -92,3 +92,22 @@ def read_flight_stream(
         return stream.select("key", "value", "topic", "partition", "offset", "timestamp")
     stream = reader.schema(MESSAGE_SCHEMA).options(**opts).load(path)
     return select_topics(stream, years)
+
+
+# The decode restated in plain SQL over a view ``flight_messages``, for tests.
+_MESSAGES_OF_TOPICS_SQL = (
+    '(SELECT topic, "partition", "offset", "timestamp", decode(value) AS text, '
+    "coalesce(decode(value), '') AS line FROM flight_messages "
+    "WHERE topic IN (" + ", ".join(f"'{t}'" for t in topics_for(ALL_YEARS)) + "))"
+)
+
+DECODE_FLIGHT_MESSAGES_SQL = (
+    _FIELD_SQL.format(keep='topic, "partition", "offset"', value="line", source=_MESSAGES_OF_TOPICS_SQL)
+    + "SELECT * FROM parsed"
+)
+
+QUARANTINE_FLIGHT_MESSAGES_SQL = (
+    _FIELD_SQL.format(keep='topic, "partition", "offset", "timestamp", text', value="line", source=_MESSAGES_OF_TOPICS_SQL)
+    + 'SELECT topic, "partition", "offset", "timestamp", text AS value, parse_error FROM parsed '
+    + "WHERE parse_error IS NOT NULL"
+)

@@ -36,3 +36,29 @@ def parse_best_flight_lines(lines: DataFrame) -> DataFrame:
     for name in _TYPED:
         ok = ok & F.col(name).isNotNull()
     return typed.select("file_name", "line_no", *SERVING_COLUMNS, ok.alias("well_formed"))
+
+
+# The parse restated in plain SQL over a view ``best_flight_lines``, for tests.
+PARSE_BEST_FLIGHT_LINES_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM best_flight_lines
+), raw AS (
+  SELECT file_name, line_no, len(f) AS n, f[2] AS src, f[3] AS dest, f[4] AS carrier, f[5] AS flight,
+         regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_date,
+         regexp_replace(f[6], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_deptime,
+         regexp_replace(f[7], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_delay
+  FROM split
+), typed AS (
+  SELECT file_name, line_no, n,
+    CASE WHEN regexp_full_match(t_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(t_date, '%Y-%m-%d') AS DATE) END AS date,
+    src, dest, carrier, flight,
+    CASE WHEN regexp_full_match(t_deptime, '[+-]?[0-9]+') THEN TRY_CAST(t_deptime AS INTEGER) END AS deptime,
+    CASE WHEN regexp_full_match(t_delay, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(t_delay AS DOUBLE)) THEN TRY_CAST(t_delay AS DOUBLE) END AS delay
+  FROM raw
+)
+SELECT file_name, line_no, date, src, dest, carrier, flight, deptime, delay,
+       n >= 7 AND date IS NOT NULL AND deptime IS NOT NULL AND delay IS NOT NULL AS well_formed
+FROM typed
+"""
