@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.filters import endpoints, for_years, with_half_day
 from flightlens.operators.ranking import KEEP
-from flightlens.plans import analytics
+from flightlens.plans import analytics, itineraries, jobs, serving
 from flightlens.sources import flight_lines as lines_src
 from flightlens.sources import messages as messages_src
 from flightlens.sources import serving_lines
+from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 
 
@@ -118,3 +119,79 @@ def quarantine_flight_messages(spark: SparkSession, tables_dir: str) -> DataFram
 
 def parse_best_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving_lines.parse_best_flight_lines(read_table(spark, tables_dir, "best_flight_lines"))
+
+
+# --- batch jobs over raw lines ---------------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "flight_lines")
+
+
+def airport_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_airport_traffic(_lines(spark, tables_dir), scratch_path(spark, "airport_traffic"))
+
+
+def carrier_arrival_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_carrier_arrival_delay(_lines(spark, tables_dir), scratch_path(spark, "carrier_arrival_delay"))
+
+
+def top_carriers_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_top_carriers_by_origin(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_origin"))
+
+
+def top_destinations_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_top_destinations_by_origin(
+        _lines(spark, tables_dir), scratch_path(spark, "top_destinations_by_origin")
+    )
+
+
+def top_carriers_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_top_carriers_by_route(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_route"))
+
+
+def best_flights_by_half_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_best_flights_by_half_day(
+        _lines(spark, tables_dir), scratch_path(spark, "best_flights_by_half_day")
+    )
+
+
+def ingest_flight_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Ingest the lines, then return the typed table as written."""
+    out = scratch_path(spark, "ingest")
+    jobs.run_ingest(_lines(spark, tables_dir), f"{out}/flights", f"{out}/quarantine", strict)
+    return spark.read.parquet(f"{out}/flights")
+
+
+def rank_saved_origin_carrier_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save per-origin carrier means as text, then rank them from the saved folder."""
+    saved = scratch_path(spark, "origin_carrier_means")
+    jobs.save_origin_carrier_means(_flights(spark, tables_dir), saved)
+    return jobs.rank_saved_origin_carrier_means(spark, saved)
+
+
+# --- serving table ---------------------------------------------------------------------------
+
+def publish_best_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the best flights into a copy of the serving table; return that table."""
+    target = scratch_path(spark, "best_flight_store")
+    store = read_table(spark, tables_dir, "best_flight_store")
+    serving.publish_best_flights(_flights(spark, tables_dir), target, store)
+    return spark.read.parquet(target)
+
+
+def load_best_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the serving lines into a copy of the serving table; return that table."""
+    target = scratch_path(spark, "best_flight_store")
+    store = read_table(spark, tables_dir, "best_flight_store")
+    serving.load_best_flights(read_table(spark, tables_dir, "best_flight_lines"), target, store)
+    return spark.read.parquet(target)
+
+
+# --- itineraries -----------------------------------------------------------------------------
+
+def two_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.two_leg_itineraries(_flights(spark, tables_dir))
+
+
+def two_leg_itineraries_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.two_leg_itineraries_from_store(read_table(spark, tables_dir, "best_flight_store"))
