@@ -21,8 +21,11 @@ from flightlens.plans import analytics, itineraries, jobs, serving
 from flightlens.sources import flight_lines as lines_src
 from flightlens.sources import messages as messages_src
 from flightlens.sources import serving_lines
+from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
+from flightlens.streaming import cumulative, micro_batch
+from flightlens.streaming import sink as stream_sink
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,3 +198,80 @@ def two_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def two_leg_itineraries_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.two_leg_itineraries_from_store(read_table(spark, tables_dir, "best_flight_store"))
+
+
+# --- stream jobs -----------------------------------------------------------------------------
+# The message table stands in for the broker: it is read as a file stream with
+# the message schema, every message already present, no rate limit and a fresh
+# checkpoint, so each run replays the topics in one micro-batch.
+
+def _message_stream(spark: SparkSession, tables_dir: str, years) -> DataFrame:
+    stream = messages_src.read_flight_stream(
+        spark, "parquet", years, path=tables_dir, options={"pathGlobFilter": "flight_messages.parquet"}
+    )
+    return micro_batch.decoded_flights(stream, years)
+
+
+def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_src.ALL_YEARS) -> DataFrame:
+    root = scratch_path(spark, name)
+    flights = _message_stream(spark, tables_dir, years)
+    handler = micro_batch.batch_handler(question, f"{root}/batches", order_by)
+    micro_batch.start(flights, handler, f"{root}/checkpoint").awaitTermination()
+    schema = question(spark.createDataFrame([], FLIGHT_SCHEMA)).schema
+    return stream_sink.read_batches(spark, f"{root}/batches", schema)
+
+
+def stream_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_airport_traffic", micro_batch.airport_traffic_batch,
+                      micro_batch.AIRPORT_TRAFFIC_ORDER)
+
+
+def stream_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_carrier_arrival_delay", micro_batch.carrier_arrival_delay_batch,
+                      micro_batch.CARRIER_ARRIVAL_DELAY_ORDER)
+
+
+def stream_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_top_carriers_by_origin", micro_batch.top_carriers_by_origin_batch)
+
+
+def stream_top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_top_destinations_by_origin",
+                      micro_batch.top_destinations_by_origin_batch)
+
+
+def stream_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_top_carriers_by_route", micro_batch.top_carriers_by_route_batch)
+
+
+def stream_best_flights_by_half_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _per_batch(spark, tables_dir, "stream_best_flights_by_half_day", micro_batch.best_flights_by_half_day_batch,
+                      years=micro_batch.BEST_FLIGHT_YEARS)
+
+
+def _running(spark, tables_dir, name, aggregate, finish=None, years=messages_src.ALL_YEARS) -> DataFrame:
+    root = scratch_path(spark, name)
+    state = aggregate(_message_stream(spark, tables_dir, years))
+    finish = finish or (lambda df: df)
+    handler = cumulative.snapshot_handler(finish, f"{root}/snapshots")
+    micro_batch.start(state, handler, f"{root}/checkpoint", output_mode="complete").awaitTermination()
+    schema = finish(aggregate(spark.createDataFrame([], FLIGHT_SCHEMA))).schema
+    return stream_sink.read_latest_batch(spark, f"{root}/snapshots", schema)
+
+
+def cumulative_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_airport_traffic", cumulative.running_airport_traffic)
+
+
+def cumulative_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_carrier_arrival_delay", cumulative.running_carrier_arrival_delay)
+
+
+def cumulative_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_top_carriers_by_route", cumulative.running_route_carrier_means,
+                    cumulative.rank_route_carrier_means)
+
+
+def cumulative_best_flights_by_half_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_best_flights_by_half_day", cumulative.running_best_flights,
+                    cumulative.unpack_best_flights, years=micro_batch.BEST_FLIGHT_YEARS)

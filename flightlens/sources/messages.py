@@ -95,19 +95,23 @@ def read_flight_stream(
 
 
 # The decode restated in plain SQL over a view ``flight_messages``, for tests.
-_MESSAGES_OF_TOPICS_SQL = (
-    '(SELECT topic, "partition", "offset", "timestamp", decode(value) AS text, '
-    "coalesce(decode(value), '') AS line FROM flight_messages "
-    "WHERE topic IN (" + ", ".join(f"'{t}'" for t in topics_for(ALL_YEARS)) + "))"
-)
+def _messages_of_topics_sql(years: Iterable[int]) -> str:
+    topics = ", ".join(f"'{t}'" for t in topics_for(years))
+    return (
+        '(SELECT topic, "partition", "offset", "timestamp", decode(value) AS text, '
+        f"coalesce(decode(value), '') AS line FROM flight_messages WHERE topic IN ({topics}))"
+    )
 
-DECODE_FLIGHT_MESSAGES_SQL = (
-    _FIELD_SQL.format(keep='topic, "partition", "offset"', value="line", source=_MESSAGES_OF_TOPICS_SQL)
-    + "SELECT * FROM parsed"
-)
+
+def decoded_messages_sql(years: Iterable[int], keep: str = 'topic, "partition", "offset"') -> str:
+    """A WITH chain whose last table, ``parsed``, holds the decoded messages of ``years``."""
+    return _FIELD_SQL.format(keep=keep, value="line", source=_messages_of_topics_sql(years))
+
+
+DECODE_FLIGHT_MESSAGES_SQL = decoded_messages_sql(ALL_YEARS) + "SELECT * FROM parsed"
 
 QUARANTINE_FLIGHT_MESSAGES_SQL = (
-    _FIELD_SQL.format(keep='topic, "partition", "offset", "timestamp", text', value="line", source=_MESSAGES_OF_TOPICS_SQL)
+    decoded_messages_sql(ALL_YEARS, keep='topic, "partition", "offset", "timestamp", text')
     + 'SELECT topic, "partition", "offset", "timestamp", text AS value, parse_error FROM parsed '
     + "WHERE parse_error IS NOT NULL"
 )
