@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as the line formats define it: any character of code 32 or below.
-_EDGE_WS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# White space as the line formats define it: every character of code 32 or below.
+WHITE_SPACE = "".join(chr(c) for c in range(33))
 
 # A calendar date written as YYYY-MM-DD.
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -35,7 +35,7 @@ def split_fields(line: Column) -> Column:
     A line that is empty, or holds only commas, gives one empty field, so its
     field count is 1.
     """
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -45,7 +45,7 @@ def field(fields: Column, index: int) -> Column:
 
 def strip_ws(text: Column) -> Column:
     """Remove leading and trailing characters of code 32 or below."""
-    return F.regexp_replace(text, _EDGE_WS, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_date(text: Column) -> Column:

@@ -54,7 +54,12 @@ def parse_flight_fields(df: DataFrame, value: str = "value", keep: list[str] | N
     error = F.when(F.col("_short"), F.lit("short_line"))
     for name in _TYPED:
         error = error.when(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull(), F.lit(name))
-    return parsed.select(*keep, *FLIGHT_COLUMNS, error.alias("parse_error"))
+    row = F.struct(*[F.col(c) for c in FLIGHT_COLUMNS], error.alias("parse_error"))
+    # The parse is computed once per line. Handing its result through a
+    # one-row generator stops the optimizer from copying the whole parse into
+    # every later filter (predicate push-down substitutes column definitions),
+    # which would repeat the split and the pattern matches per condition.
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
