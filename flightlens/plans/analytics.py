@@ -179,14 +179,16 @@ TOP_CARRIERS_BY_ROUTE_KEEP_TIES_SQL = _keep_sql(*_ROUTE_CARRIER)
 
 HALF_DAY_KEY = ["flight_date", "origin", "dest", "half_day"]
 
-# Tie-breaks after the lowest arrival delay, each ascending with nulls last.
-BEST_FLIGHT_ORDER = [
-    F.col("arr_delay").asc(),
-    F.col("dep_time").asc_nulls_last(),
-    F.col("carrier").asc_nulls_last(),
-    F.col("flight_num").asc_nulls_last(),
-    F.col("dep_delay").asc_nulls_last(),
-]
+
+def best_flight_order() -> list:
+    """Lowest arrival delay first; tie-breaks each ascending with nulls last."""
+    return [
+        F.col("arr_delay").asc(),
+        F.col("dep_time").asc_nulls_last(),
+        F.col("carrier").asc_nulls_last(),
+        F.col("flight_num").asc_nulls_last(),
+        F.col("dep_delay").asc_nulls_last(),
+    ]
 
 
 def eligible_for_best(flights: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def eligible_for_best(flights: DataFrame) -> DataFrame:
 def best_flights_with_departure_delay(flights: DataFrame) -> DataFrame:
     """The best flight per (flight_date, origin, dest, half_day), dep_delay included."""
     eligible = eligible_for_best(flights).where(F.col("half_day").isNotNull())
-    return best_row(eligible, HALF_DAY_KEY, BEST_FLIGHT_ORDER)
+    return best_row(eligible, HALF_DAY_KEY, best_flight_order())
 
 
 def best_flights_by_half_day(flights: DataFrame) -> DataFrame:

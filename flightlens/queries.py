@@ -223,12 +223,12 @@ def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_
 
 def stream_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_batch(spark, tables_dir, "stream_airport_traffic", micro_batch.airport_traffic_batch,
-                      micro_batch.AIRPORT_TRAFFIC_ORDER)
+                      micro_batch.airport_traffic_order())
 
 
 def stream_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_batch(spark, tables_dir, "stream_carrier_arrival_delay", micro_batch.carrier_arrival_delay_batch,
-                      micro_batch.CARRIER_ARRIVAL_DELAY_ORDER)
+                      micro_batch.carrier_arrival_delay_order())
 
 
 def stream_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def running_best_flights(flights: DataFrame) -> DataFrame:
     """Per (flight_date, origin, dest, half_day) the minimum of the best-flight sort key.
 
     The struct compares field by field in the order of
-    ``analytics.BEST_FLIGHT_ORDER``, with a missing-flag before each nullable
+    ``analytics.best_flight_order()``, with a missing-flag before each nullable
     field so that nulls sort last, and so picks the same flight as the batch
     ranking.
     """

@@ -84,14 +84,18 @@ def airport_traffic_batch(flights: DataFrame) -> DataFrame:
     return analytics.airport_traffic(flights)
 
 
-AIRPORT_TRAFFIC_ORDER = [F.col("movements").desc(), F.col("airport").asc()]
+def airport_traffic_order() -> list[Column]:
+    """Busiest first, then by airport."""
+    return [F.col("movements").desc(), F.col("airport").asc()]
 
 
 def carrier_arrival_delay_batch(flights: DataFrame) -> DataFrame:
     return analytics.carrier_arrival_delay(flights)
 
 
-CARRIER_ARRIVAL_DELAY_ORDER = [F.col("avg_delay").asc(), F.col("carrier").asc()]
+def carrier_arrival_delay_order() -> list[Column]:
+    """Most punctual first, then by carrier."""
+    return [F.col("avg_delay").asc(), F.col("carrier").asc()]
 
 
 def top_carriers_by_origin_batch(flights: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def best_flights_by_half_day_batch(flights: DataFrame) -> DataFrame:
     the others and then left out of the list.
     """
     eligible = analytics.eligible_for_best(flights)
-    best = best_row(eligible, analytics.HALF_DAY_KEY, analytics.BEST_FLIGHT_ORDER)
+    best = best_row(eligible, analytics.HALF_DAY_KEY, analytics.best_flight_order())
     entry = F.struct("half_day", "carrier", "flight_num", "dep_time", "dep_delay", "arr_delay")
     listed = F.when(F.col("half_day").isNotNull(), entry)
     return best.groupBy("flight_date", "origin", "dest").agg(F.sort_array(F.collect_list(listed)).alias("best"))
