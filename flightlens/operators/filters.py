@@ -57,3 +57,17 @@ def endpoints(flights: DataFrame) -> DataFrame:
 def with_half_day(flights: DataFrame) -> DataFrame:
     """Add ``half_day``: 'AM' before 1200, 'PM' after, null at 1200 or without a time."""
     return flights.withColumn("half_day", half_day(F.col("dep_time")))
+
+
+# The operators over a view ``flight_records`` restated in plain SQL, for tests.
+FLIGHT_ENDPOINTS_SQL = """
+SELECT origin AS airport, 'departure' AS role, flight_date, carrier, flight_num FROM flight_records WHERE origin IS NOT NULL
+UNION ALL
+SELECT dest AS airport, 'arrival' AS role, flight_date, carrier, flight_num FROM flight_records WHERE dest IS NOT NULL
+"""
+
+FLIGHTS_FOR_YEARS_SQL = "SELECT * FROM flight_records WHERE year(flight_date) IN (2008)"
+
+HALF_DAY_OF_FLIGHTS_SQL = """
+SELECT *, CASE WHEN dep_time < 1200 THEN 'AM' WHEN dep_time > 1200 THEN 'PM' END AS half_day FROM flight_records
+"""

@@ -32,45 +32,51 @@ def _flights(lines: DataFrame) -> DataFrame:
     return flights_of(parse_flight_lines(lines))
 
 
-def run_airport_traffic(lines: DataFrame, output: str) -> DataFrame:
+def _kept(result: DataFrame, keep_result: bool) -> DataFrame:
+    """With ``keep_result`` the result is saved once in the checkpoint folder, so
+    the write and the caller both read it instead of parsing the input again."""
+    return result.checkpoint() if keep_result else result
+
+
+def run_airport_traffic(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Movements per airport, written as ``airport<TAB>movements``."""
-    result = analytics.airport_traffic(_flights(lines))
+    result = _kept(analytics.airport_traffic(_flights(lines)), keep_result)
     write_delimited(result, output, ["airport", "movements"], sep="\t", order_by=["airport"])
     return result
 
 
-def run_carrier_arrival_delay(lines: DataFrame, output: str) -> DataFrame:
+def run_carrier_arrival_delay(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Mean arrival delay per carrier, written as ``carrier<TAB>mean``."""
-    result = analytics.carrier_arrival_delay(_flights(lines))
+    result = _kept(analytics.carrier_arrival_delay(_flights(lines)), keep_result)
     write_delimited(result, output, ["carrier", "avg_delay"], sep="\t", order_by=["carrier"])
     return result
 
 
-def run_top_carriers_by_origin(lines: DataFrame, output: str) -> DataFrame:
+def run_top_carriers_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,carrier,mean``."""
-    result = analytics.top_carriers_by_origin(_flights(lines))
+    result = _kept(analytics.top_carriers_by_origin(_flights(lines)), keep_result)
     write_delimited(result, output, ["origin", "carrier", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
-def run_top_destinations_by_origin(lines: DataFrame, output: str) -> DataFrame:
+def run_top_destinations_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,dest,mean``."""
-    result = analytics.top_destinations_by_origin(_flights(lines))
+    result = _kept(analytics.top_destinations_by_origin(_flights(lines)), keep_result)
     write_delimited(result, output, ["origin", "dest", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
-def run_top_carriers_by_route(lines: DataFrame, output: str) -> DataFrame:
+def run_top_carriers_by_route(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per route, the ten lowest distinct mean arrival delays, as ``origin,dest,carrier,mean``."""
-    result = analytics.top_carriers_by_route(_flights(lines))
+    result = _kept(analytics.top_carriers_by_route(_flights(lines)), keep_result)
     write_delimited(result, output, ["origin", "dest", "carrier", "avg_delay"], order_by=["origin", "dest", "rank"])
     return result
 
 
-def run_best_flights_by_half_day(lines: DataFrame, output: str) -> DataFrame:
+def run_best_flights_by_half_day(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Best morning and afternoon flight per day and route, as
     ``date,origin,dest,carrier,flight,dep_time,arr_delay``, AM before PM."""
-    result = analytics.best_flights_by_half_day(_flights(lines))
+    result = _kept(analytics.best_flights_by_half_day(_flights(lines)), keep_result)
     write_delimited(
         result,
         output,

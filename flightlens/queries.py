@@ -131,30 +131,30 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airport_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_airport_traffic(_lines(spark, tables_dir), scratch_path(spark, "airport_traffic"))
+    return jobs.run_airport_traffic(_lines(spark, tables_dir), scratch_path(spark, "airport_traffic"), True)
 
 
 def carrier_arrival_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_carrier_arrival_delay(_lines(spark, tables_dir), scratch_path(spark, "carrier_arrival_delay"))
+    return jobs.run_carrier_arrival_delay(_lines(spark, tables_dir), scratch_path(spark, "carrier_arrival_delay"), True)
 
 
 def top_carriers_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_top_carriers_by_origin(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_origin"))
+    return jobs.run_top_carriers_by_origin(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_origin"), True)
 
 
 def top_destinations_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_top_destinations_by_origin(
-        _lines(spark, tables_dir), scratch_path(spark, "top_destinations_by_origin")
+        _lines(spark, tables_dir), scratch_path(spark, "top_destinations_by_origin"), True
     )
 
 
 def top_carriers_by_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.run_top_carriers_by_route(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_route"))
+    return jobs.run_top_carriers_by_route(_lines(spark, tables_dir), scratch_path(spark, "top_carriers_by_route"), True)
 
 
 def best_flights_by_half_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_best_flights_by_half_day(
-        _lines(spark, tables_dir), scratch_path(spark, "best_flights_by_half_day")
+        _lines(spark, tables_dir), scratch_path(spark, "best_flights_by_half_day"), True
     )
 
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from flightlens import queries as q
+from flightlens.operators import filters as op
 from flightlens.plans import analytics as a
 from flightlens.plans import itineraries as it
 from flightlens.plans import jobs as jb
@@ -37,6 +38,9 @@ CASES = {
     "origin_carrier_departure_delay": (q.origin_carrier_departure_delay, a.ORIGIN_CARRIER_DEPARTURE_DELAY_SQL),
     "origin_dest_departure_delay": (q.origin_dest_departure_delay, a.ORIGIN_DEST_DEPARTURE_DELAY_SQL),
     "route_carrier_arrival_delay": (q.route_carrier_arrival_delay, a.ROUTE_CARRIER_ARRIVAL_DELAY_SQL),
+    "flight_endpoints": (q.flight_endpoints, op.FLIGHT_ENDPOINTS_SQL),
+    "flights_for_years": (q.flights_for_years, op.FLIGHTS_FOR_YEARS_SQL),
+    "half_day_of_flights": (q.half_day_of_flights, op.HALF_DAY_OF_FLIGHTS_SQL),
     "parse_flight_lines": (q.parse_flight_lines, fl.PARSE_FLIGHT_LINES_SQL),
     "quarantine_flight_lines": (q.quarantine_flight_lines, fl.QUARANTINE_FLIGHT_LINES_SQL),
     "decode_flight_messages": (q.decode_flight_messages, fm.DECODE_FLIGHT_MESSAGES_SQL),
