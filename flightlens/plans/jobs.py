@@ -7,7 +7,7 @@ the columns a question uses are present; for example a header line is a
 flight from airport ``origin`` to ``dest``.
 
 Each ``run_*`` function takes the lines as a DataFrame of
-``(file_name, line_no, value)`` (from ``sources.read_text_lines`` or a table),
+``(value)`` (from ``sources.text`` or a table; ingest also needs file_name and line_no),
 writes the output and returns the result as a DataFrame. ``main`` is the
 command-line entry point, taking input and output paths.
 """
@@ -24,51 +24,59 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from flightlens.operators.ranking import lowest_k
 from flightlens.plans import analytics
 from flightlens.sinks.delimited import read_delimited, write_delimited
-from flightlens.sources.flight_lines import _FIELD_SQL, flights_of, parse_flight_fields, parse_flight_lines
-from flightlens.sources.text import read_text_lines
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightlens.session import build_session, checkpoint_root, scratch_path
+from flightlens.sources.flight_lines import _FIELD_SQL, parse_flight_fields, pick_flight_fields
+from flightlens.sources.text import read_plain_lines, read_text_lines
 
 
-def _flights(lines: DataFrame) -> DataFrame:
-    return flights_of(parse_flight_lines(lines))
+def _flights(lines: DataFrame, *columns: str) -> DataFrame:
+    """The flights with the named columns parsed, all by default; the others are null."""
+    picked = pick_flight_fields(lines, list(columns or FLIGHT_COLUMNS))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA if f.name not in picked.columns]
+    return picked.select("*", *absent)
 
 
 def _kept(result: DataFrame, keep_result: bool) -> DataFrame:
     """With ``keep_result`` the result is saved once in the checkpoint folder, so
     the write and the caller both read it instead of parsing the input again."""
-    return result.checkpoint() if keep_result else result
+    if not keep_result:
+        return result
+    checkpoint_root(result.sparkSession)
+    return result.checkpoint()
 
 
 def run_airport_traffic(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Movements per airport, written as ``airport<TAB>movements``."""
-    result = _kept(analytics.airport_traffic(_flights(lines)), keep_result)
+    result = _kept(analytics.airport_traffic(_flights(lines, "origin", "dest")), keep_result)
     write_delimited(result, output, ["airport", "movements"], sep="\t", order_by=["airport"])
     return result
 
 
 def run_carrier_arrival_delay(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Mean arrival delay per carrier, written as ``carrier<TAB>mean``."""
-    result = _kept(analytics.carrier_arrival_delay(_flights(lines)), keep_result)
+    result = _kept(analytics.carrier_arrival_delay(_flights(lines, "carrier", "arr_delay")), keep_result)
     write_delimited(result, output, ["carrier", "avg_delay"], sep="\t", order_by=["carrier"])
     return result
 
 
 def run_top_carriers_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,carrier,mean``."""
-    result = _kept(analytics.top_carriers_by_origin(_flights(lines)), keep_result)
+    result = _kept(analytics.top_carriers_by_origin(_flights(lines, "origin", "carrier", "dep_delay")), keep_result)
     write_delimited(result, output, ["origin", "carrier", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
 def run_top_destinations_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,dest,mean``."""
-    result = _kept(analytics.top_destinations_by_origin(_flights(lines)), keep_result)
+    result = _kept(analytics.top_destinations_by_origin(_flights(lines, "origin", "dest", "dep_delay")), keep_result)
     write_delimited(result, output, ["origin", "dest", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
 def run_top_carriers_by_route(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per route, the ten lowest distinct mean arrival delays, as ``origin,dest,carrier,mean``."""
-    result = _kept(analytics.top_carriers_by_route(_flights(lines)), keep_result)
+    result = _kept(analytics.top_carriers_by_route(_flights(lines, "origin", "dest", "carrier", "arr_delay")), keep_result)
     write_delimited(result, output, ["origin", "dest", "carrier", "avg_delay"], order_by=["origin", "dest", "rank"])
     return result
 
@@ -107,31 +115,22 @@ def rank_saved_origin_carrier_means(spark: SparkSession, saved: str, k: int = an
 
 # --- ingest: typed table partitioned by year, and quarantine -------------------------------
 
-def run_ingest(lines: DataFrame, output: str, quarantine: str, strict: bool = False) -> None:
+def run_ingest(lines: DataFrame, output: str, quarantine: str | None, strict: bool = False) -> None:
     """Write clean flights partitioned by year to ``output`` and flagged lines to ``quarantine``.
 
-    With ``strict`` the job fails on the first flagged line and writes no
-    table. The check is a filter that raises, so it sees every line.
+    The lines are parsed once, into a working table. With ``strict`` a flagged line stops the job before anything is
+    written to ``output``, so the same command works again once the input is mended.
     """
-    parsed = parse_flight_fields(lines, "value", keep=["file_name", "line_no", "value"])
+    staged = scratch_path(lines.sparkSession, "parsed-lines")
+    parse_flight_fields(lines, "value", keep=["file_name", "line_no", "value"]).write.parquet(staged)
+    parsed = lines.sparkSession.read.parquet(staged)
     flagged = F.col("parse_error").isNotNull()
-    if strict:
-        failure = F.raise_error(
-            F.concat(F.lit("flagged flight line: "), F.col("file_name"), F.lit(":"),
-                     F.col("line_no").cast("string"), F.lit(" "), F.col("parse_error"))
-        )
-        clean = parsed.where(F.when(flagged, failure).otherwise(F.lit(True)))
-    else:
-        clean = parsed.where(~flagged)
-    table = clean.select(
-        "file_name", "line_no", *[c for c in parsed.columns if c not in ("file_name", "line_no", "value", "parse_error")],
-        F.year("flight_date").alias("year"),
-    )
+    if strict and (bad := parsed.where(flagged).select("file_name", "line_no", "parse_error").first()):
+        raise ValueError(f"flagged flight line: {bad['file_name']}:{bad['line_no']} {bad['parse_error']}")
+    table = parsed.where(~flagged).select("file_name", "line_no", *FLIGHT_COLUMNS, F.year("flight_date").alias("year"))
     table.write.mode("errorifexists").partitionBy("year").parquet(output)
-    if not strict:
-        parsed.where(flagged).select("file_name", "line_no", "value", "parse_error").write.mode(
-            "errorifexists"
-        ).parquet(quarantine)
+    if quarantine:
+        parsed.where(flagged).select("file_name", "line_no", "value", "parse_error").write.mode("errorifexists").parquet(quarantine)
 
 
 # --- command line ---------------------------------------------------------------------------
@@ -156,16 +155,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any flagged line (ingest)")
     args = parser.parse_args(argv)
 
-    from flightlens.session import build_session
-
     spark = build_session(f"flightlens-{args.job}")
-    lines = read_text_lines(spark, args.input)
     if args.job == "ingest":
         if not args.strict and not args.quarantine:
             parser.error("ingest needs --quarantine unless --strict")
-        run_ingest(lines, args.output, args.quarantine, args.strict)
+        run_ingest(read_text_lines(spark, args.input), args.output, args.quarantine, args.strict)
     else:
-        JOBS[args.job](lines, args.output)
+        JOBS[args.job](read_plain_lines(spark, args.input), args.output)
 
 
 if __name__ == "__main__":

@@ -10,15 +10,18 @@ gives the same table.
 
 from __future__ import annotations
 
+import argparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flightlens.plans.analytics import BEST_FLIGHTS_BY_HALF_DAY_SQL, best_flights_by_half_day
-from flightlens.schema import SERVING_COLUMNS, SERVING_KEY
+from flightlens.schema import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from flightlens.sinks.serving import WriteReport, write_serving_table
+from flightlens.session import build_session
 from flightlens.sources.serving_lines import PARSE_BEST_FLIGHT_LINES_SQL, parse_best_flight_lines
+from flightlens.sources.text import read_text_lines
 
 
 def serving_rows(best: DataFrame) -> DataFrame:
@@ -91,6 +94,19 @@ def load_best_flights(
     )
 
 
+def main(argv: list[str] | None = None) -> None:
+    """``python -m flightlens.plans.serving INPUT... --store CURRENT --target NEW``: load text files of best flights."""
+    parser = argparse.ArgumentParser(description="Load text files of best flights into the serving table.")
+    parser.add_argument("input", nargs="+", help="text files or folders of best-flight lines")
+    parser.add_argument("--store", help="folder of the current table; without it the target starts empty")
+    parser.add_argument("--target", required=True, help="folder of the new version of the table")
+    args = parser.parse_args(argv)
+    spark = build_session("flightlens-load-best-flights")
+    store = spark.read.parquet(args.store) if args.store else spark.createDataFrame([], SERVING_SCHEMA)
+    report = load_best_flights(read_text_lines(spark, args.input), args.target, store)
+    print(f"rows written: {report.rows_written}, rows rejected: {report.rows_rejected}")
+
+
 # --- the loads restated in plain SQL over the tables as views, for tests ---------------------
 
 def _replace_keys_sql(updates: str) -> str:
@@ -114,3 +130,7 @@ LOAD_BEST_FLIGHTS_SQL = _replace_keys_sql(
     "ORDER BY file_name DESC, line_no DESC) AS r "
     f"FROM ({PARSE_BEST_FLIGHT_LINES_SQL}) parsed WHERE well_formed) latest WHERE r = 1"
 )
+
+
+if __name__ == "__main__":
+    main()

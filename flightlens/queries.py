@@ -104,12 +104,19 @@ def half_day_of_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- parsing of raw lines and messages ------------------------------------------------------
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    folder = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def parse_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_src.parse_flight_lines(read_table(spark, tables_dir, "flight_lines"))
 
 
 def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_src.quarantine_flight_lines(read_table(spark, tables_dir, "flight_lines"))
+    """Write the rejected lines to a quarantine folder; return what it holds."""
+    return _written(lines_src.quarantine_flight_lines(read_table(spark, tables_dir, "flight_lines")), "quarantined_lines")
 
 
 def decode_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +124,8 @@ def decode_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages_src.quarantine_flight_messages(read_table(spark, tables_dir, "flight_messages"))
+    """Write the rejected messages to a quarantine folder; return what it holds."""
+    return _written(messages_src.quarantine_flight_messages(read_table(spark, tables_dir, "flight_messages")), "quarantined_messages")
 
 
 def parse_best_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +215,7 @@ def two_leg_itineraries_from_store(spark: SparkSession, tables_dir: str) -> Data
 
 def _message_stream(spark: SparkSession, tables_dir: str, years) -> DataFrame:
     stream = messages_src.read_flight_stream(
-        spark, "parquet", years, path=tables_dir, options={"pathGlobFilter": "flight_messages.parquet"}
+        spark, "parquet", years, path=f"{tables_dir}/{{flight_messages.parquet}}"  # the braces let a file or a folder match
     )
     return micro_batch.decoded_flights(stream, years)
 
@@ -218,7 +226,7 @@ def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_
     handler = micro_batch.batch_handler(question, f"{root}/batches", order_by)
     micro_batch.start(flights, handler, f"{root}/checkpoint").awaitTermination()
     schema = question(spark.createDataFrame([], FLIGHT_SCHEMA)).schema
-    return stream_sink.read_batches(spark, f"{root}/batches", schema)
+    return stream_sink.read_batches(spark, f"{root}/batches", schema).orderBy("batch_id", *(order_by or []))
 
 
 def stream_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

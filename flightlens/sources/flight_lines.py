@@ -27,6 +27,15 @@ MIN_FIELDS = 5
 _TYPED = {"flight_date": parse_date, "dep_time": parse_int, "dep_delay": parse_decimal, "arr_delay": parse_decimal}
 
 
+def pick_flight_fields(df: DataFrame, columns: list[str], value: str = "value") -> DataFrame:
+    """Only the named flight columns of the text column ``value``; the other fields are not parsed."""
+    split = df.select(split_fields(F.col(value)).alias("_fields"))
+    enough = F.size("_fields") >= MIN_FIELDS
+    raw = split.select(*[F.when(enough, field(F.col("_fields"), FLIGHT_COLUMNS.index(c))).alias(c) for c in columns])
+    # As in parse_flight_fields, a one-row generator keeps the parse from being copied into later filters.
+    return raw.select(F.inline(F.array(F.struct(*[_TYPED.get(c, lambda x: x)(F.col(c)).alias(c) for c in columns]))))
+
+
 def parse_flight_fields(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Parse the text column ``value`` into the nine flight columns plus ``parse_error``.
 

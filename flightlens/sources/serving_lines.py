@@ -8,13 +8,20 @@ fields are present and date, deptime and delay parse strictly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import field, parse_date, parse_decimal, parse_int, split_fields
 from flightlens.schema import SERVING_COLUMNS
 
-_TYPED = {"date": parse_date, "deptime": parse_int, "delay": parse_decimal}
+
+
+def _parse_time(text: Column) -> Column:
+    """A departure time in digits only; null otherwise."""
+    return F.when(~text.rlike("[+-]"), parse_int(text))
+
+
+_TYPED = {"date": parse_date, "deptime": _parse_time, "delay": parse_decimal}
 
 
 def parse_best_flight_lines(lines: DataFrame) -> DataFrame:

@@ -1,18 +1,9 @@
-"""Read text files line by line, keeping each line's file and 1-based number.
+"""Read text files line by line, plainly or with each line's 1-based number.
 
-Spark's text source splits large files into blocks read by different tasks,
-so a line's number in its file is not known inside the task that reads it.
-The reader therefore makes two passes over the input:
-
-1. count the lines of every (file, block) and record the id of the block's
-   first line; a running sum over the blocks of each file, ordered by block
-   start, gives the number of lines that precede the block;
-2. read again and shift each line's id by its block's offset.
-
-The block table has one row per input split, so it is small next to the
-data (one row per ``spark.sql.files.maxPartitionBytes`` of input). It is
-broadcast when its measured size is below a limit, and joined with a shuffle
-otherwise, so correctness never depends on the size.
+Spark's text source splits large files into blocks read by different tasks, so a line's number in its file is not
+known inside the task that reads it, and the blocks may differ from one reading to the next. The numbered reader
+therefore reads the text once into a working table that keeps each line's block and place. The lines of each block are
+counted from that table, and a running sum over a file's blocks gives the number of lines before each.
 """
 
 from __future__ import annotations
@@ -20,57 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Upper bound, in bytes, for broadcasting the per-block offsets.
-BLOCK_TABLE_BROADCAST_LIMIT = 64 * 1024 * 1024
+from flightlens.session import scratch_path
 
 
-def _scan(spark: SparkSession, paths: list[str], line_sep: str) -> DataFrame:
-    return (
-        spark.read.option("lineSep", line_sep)
-        .option("recursiveFileLookup", "true")
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.col("value"),
-        )
-    )
+def _text(spark: SparkSession, paths: str | list[str], line_sep: str) -> DataFrame:
+    return spark.read.option("lineSep", line_sep).option("recursiveFileLookup", "true").text(paths)
 
 
-def read_text_lines(
-    spark: SparkSession,
-    paths: str | list[str],
-    line_sep: str = "\n",
-    broadcast_limit: int = BLOCK_TABLE_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Lines of text files as (file_name, line_no, value).
+def read_plain_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """Lines of text files as (value), in one pass. A carriage return before the newline stays part of the line."""
+    return _text(spark, paths, line_sep)
 
-    ``line_sep`` defaults to a bare newline so that a carriage return before
-    it stays part of the line, as the line formats expect. Directories are
-    read recursively.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    blocks = (
-        _scan(spark, paths, line_sep)
-        .groupBy("file_name", "block_start")
-        .agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("lines"))
-    )
-    per_file = Window.partitionBy("file_name").orderBy("block_start")
-    blocks = blocks.select(
-        "file_name",
-        "block_start",
-        # line_no = lines before the block + (pos - first_pos) + 1
-        (F.sum("lines").over(per_file) - F.col("lines") - F.col("first_pos") + 1).alias("shift"),
-    ).checkpoint()
 
-    size = blocks.select(F.sum(F.length("file_name") + 32).alias("b")).first()["b"] or 0
-    if size <= broadcast_limit:
-        blocks = F.broadcast(blocks)
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n") -> DataFrame:
+    """Lines of text files as (file_name, line_no, value), through a working table under the shared folder.
 
-    return (
-        _scan(spark, paths, line_sep)
-        .join(blocks, ["file_name", "block_start"])
-        .select("file_name", (F.col("pos") + F.col("shift")).alias("line_no"), "value")
-    )
+    ``line_sep`` defaults to a bare newline so that a carriage return before it stays part of the line, as the line
+    formats expect. Directories are read recursively.
+    """
+    staged = scratch_path(spark, "text-lines")
+    _text(spark, paths, line_sep).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
+    ).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    blocks = lines.groupBy("file_name", "block_start").agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("lines"))
+    per_file = Window.partitionBy("file_name").orderBy("block_start")
+    # line_no = lines before the block + (pos - first_pos) + 1
+    shift = F.sum("lines").over(per_file) - F.col("lines") - F.col("first_pos") + 1
+    blocks = blocks.select("file_name", "block_start", shift.alias("shift"))
+    return lines.join(blocks, ["file_name", "block_start"]).select("file_name", (F.col("pos") + F.col("shift")).alias("line_no"), "value")

@@ -19,6 +19,7 @@ import argparse
 
 from flightlens.sources.messages import ALL_YEARS, read_flight_stream
 from flightlens.streaming import cumulative, micro_batch
+from flightlens.streaming.sink import require_own_root
 
 PER_BATCH = {
     "airport_traffic": (micro_batch.airport_traffic_batch, micro_batch.airport_traffic_order, ALL_YEARS),
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"flightlens-stream-{args.job}")
     options = dict(kv.split("=", 1) for kv in args.option)
     checkpoint = args.checkpoint or scratch_path(spark, f"checkpoint-{args.job}")
+    require_own_root(spark, args.output, checkpoint)
     trigger = {"processingTime": f"{args.interval} seconds"} if args.interval else {"availableNow": True}
 
     if args.running:

@@ -3,11 +3,11 @@
 Each micro-batch's result goes to its own folder ``<root>/batch_id=<n>``, so
 reading ``<root>`` as a table gives every batch with its ``batch_id``.
 
-A batch can run again after a failure (Structured Streaming replays the last
-uncommitted batch from the checkpoint). The write is made idempotent by
-checking the folder's ``_SUCCESS`` marker, which Spark's file committer
-writes last: a fully written batch is skipped, and a failed attempt's
-leftovers sit in ``_temporary`` where readers never look.
+A batch can run again after a failure: Structured Streaming replays the last
+uncommitted batch from the checkpoint. Its folder is then overwritten, so a
+batch is there once, whether the first attempt wrote all, part or nothing of
+it. A run with a new checkpoint starts again at batch 0 and would overwrite
+another run's folders; ``require_own_root`` refuses that.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder of micro-batch ``batch_id`` under ``root``."""
@@ -31,13 +29,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def write_batch(result: DataFrame, batch_id: int, root: str, fmt: str = "parquet") -> bool:
-    """Write one batch's result to its folder; False when it was already written."""
-    folder = batch_folder(root, batch_id)
-    if _exists(result.sparkSession, f"{folder}/{SUCCESS_MARKER}"):
-        return False
-    result.write.mode("append").format(fmt).save(folder)
-    return True
+def require_own_root(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Raise if ``root`` already holds batches that the run of ``checkpoint`` cannot have written."""
+    if _exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        return
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        raise ValueError(f"{root} holds batches of another run: resume with its checkpoint or choose a new output folder")
+
+
+def write_batch(result: DataFrame, batch_id: int, root: str, fmt: str = "parquet") -> None:
+    """Write one batch's result to its folder, in place of an earlier attempt's."""
+    result.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
 
 
 def preview(result: DataFrame, rows: int = 10) -> None:

@@ -109,8 +109,26 @@ def test_strict_ingest_fails_and_writes_no_table(spark, tmp_path):
     folder = str(tmp_path / "in")
     _write_files(folder, {"x.csv": GOLDEN + "2008-01-03,AA,1,ORD,LAX,0800,5,1030,NA\n"})
     out = str(tmp_path / "flights")
-    with pytest.raises(Exception):
-        jobs.run_ingest(read_text_lines(spark, folder), out, str(tmp_path / "bad"), strict=True)
-    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
-    written = [n for _, _, files in os.walk(out) for n in files if n.endswith(".parquet")]
-    assert written == []
+    with pytest.raises(ValueError, match="arr_delay"):
+        jobs.run_ingest(read_text_lines(spark, folder), out, None, strict=True)
+    assert not os.path.exists(out)
+    _write_files(folder, {"x.csv": GOLDEN})
+    jobs.run_ingest(read_text_lines(spark, folder), out, None, strict=True)
+    assert spark.read.parquet(out).count() == 11
+
+
+def test_line_numbers_hold_when_the_split_changes(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    _write_files(folder, {"a.csv": "\n".join(str(i) for i in range(1, 20001))})
+    lines = read_text_lines(spark, folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000 and all(str(r["line_no"]) == r["value"] for r in rows)
+
+
+def test_fields_that_a_job_does_not_need_are_not_parsed(spark, golden_lines):
+    plan = jobs._flights(golden_lines, "origin", "dest")._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower() and "try_cast" not in plan.lower() and " rlike " not in plan.lower()
