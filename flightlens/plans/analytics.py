@@ -12,7 +12,7 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import usable
@@ -54,6 +54,30 @@ GROUP BY carrier
 """
 
 
+def carrier_punctuality_by_year(flights: DataFrame) -> DataFrame:
+    """Per flight year, every carrier's rank by mean arrival delay and the change against the year before."""
+    rows = flights.where(not_null("flight_date", "carrier") & usable(F.col("arr_delay")))
+    yearly = rows.groupBy(F.year("flight_date").alias("year"), "carrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("arr_delay").alias("avg_delay"))
+    by_year, by_carrier = Window.partitionBy("year").orderBy("avg_delay"), Window.partitionBy("carrier").orderBy("year")
+    follows = F.lag("year").over(by_carrier) == F.col("year") - 1
+    change = F.when(follows, F.col("avg_delay") - F.lag("avg_delay").over(by_carrier))
+    return yearly.select("year", "carrier", "flights", "avg_delay", F.rank().over(by_year).cast("long").alias("rank"), change.alias("change"))
+
+
+CARRIER_PUNCTUALITY_BY_YEAR_SQL = """
+WITH yearly AS (
+  SELECT CAST(year(flight_date) AS INTEGER) AS year, carrier, count(*) AS flights, avg(arr_delay) AS avg_delay
+  FROM flight_records
+  WHERE flight_date IS NOT NULL AND carrier IS NOT NULL AND arr_delay IS NOT NULL AND NOT isnan(arr_delay)
+  GROUP BY ALL
+)
+SELECT y.year, y.carrier, y.flights, y.avg_delay, rank() OVER (PARTITION BY y.year ORDER BY y.avg_delay) AS rank,
+  y.avg_delay - p.avg_delay AS change
+FROM yearly y LEFT JOIN yearly p ON p.carrier = y.carrier AND p.year = y.year - 1
+"""
+
+
 def busiest_airports_top10(flights: DataFrame) -> DataFrame:
     """The ten airports with the most movements, numbered from the busiest."""
     traffic = airport_traffic(flights)

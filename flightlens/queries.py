@@ -13,7 +13,8 @@ what they wrote, read back or as computed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flightlens.operators.filters import endpoints, for_years, with_half_day
 from flightlens.operators.ranking import KEEP
@@ -78,6 +79,10 @@ def punctual_carriers_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.punctual_carriers_top10(_flights(spark, tables_dir))
 
 
+def carrier_punctuality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_punctuality_by_year(_flights(spark, tables_dir))
+
+
 def origin_carrier_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.origin_carrier_departure_delay(_flights(spark, tables_dir))
 
@@ -234,6 +239,14 @@ def stream_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
                       micro_batch.airport_traffic_order())
 
 
+def stream_busiest_airports_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest airports of every batch, from the batches' full results."""
+    traffic = stream_airport_traffic(spark, tables_dir)
+    busiest_first = Window.partitionBy("batch_id").orderBy(*micro_batch.airport_traffic_order())
+    ranked = traffic.withColumn("position", F.row_number().over(busiest_first).cast("long"))
+    return ranked.where("position <= 10").select("batch_id", "position", "airport", "movements")
+
+
 def stream_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_batch(spark, tables_dir, "stream_carrier_arrival_delay", micro_batch.carrier_arrival_delay_batch,
                       micro_batch.carrier_arrival_delay_order())
@@ -275,6 +288,16 @@ def cumulative_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> Da
     return _running(spark, tables_dir, "cumulative_carrier_arrival_delay", cumulative.running_carrier_arrival_delay)
 
 
+def cumulative_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_top_carriers_by_origin", cumulative.running_origin_means("carrier"),
+                    cumulative.rank_origin_means("carrier"))
+
+
+def cumulative_top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _running(spark, tables_dir, "cumulative_top_destinations_by_origin", cumulative.running_origin_means("dest"),
+                    cumulative.rank_origin_means("dest"))
+
+
 def cumulative_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _running(spark, tables_dir, "cumulative_top_carriers_by_route", cumulative.running_route_carrier_means,
                     cumulative.rank_route_carrier_means)

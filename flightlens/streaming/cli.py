@@ -7,7 +7,7 @@ Per-batch jobs (``airport_traffic``, ``carrier_arrival_delay``,
 ``top_carriers_by_origin``, ``top_destinations_by_origin``,
 ``top_carriers_by_route``, ``best_flights_by_half_day``) write each
 micro-batch's answer to ``<output>/batch_id=<n>`` and print its first rows.
-With ``--running`` the traffic, carrier, route and best-flight jobs keep
+With ``--running`` the jobs keep
 running totals instead and publish the complete current answer after each
 batch. Without ``--checkpoint`` a run replays the topics from the earliest
 offset into a fresh checkpoint under ``spark.checkpoint.dir``.
@@ -34,6 +34,10 @@ PER_BATCH = {
 RUNNING = {
     "airport_traffic": (cumulative.running_airport_traffic, None, ALL_YEARS),
     "carrier_arrival_delay": (cumulative.running_carrier_arrival_delay, None, ALL_YEARS),
+    "top_carriers_by_origin": (
+        cumulative.running_origin_means("carrier"), cumulative.rank_origin_means("carrier"), ALL_YEARS),
+    "top_destinations_by_origin": (
+        cumulative.running_origin_means("dest"), cumulative.rank_origin_means("dest"), ALL_YEARS),
     "top_carriers_by_route": (
         cumulative.running_route_carrier_means, cumulative.rank_route_carrier_means, ALL_YEARS),
     "best_flights_by_half_day": (

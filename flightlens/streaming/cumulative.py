@@ -60,6 +60,21 @@ def rank_route_carrier_means(state: DataFrame) -> DataFrame:
     return lowest_k(state, ["origin", "dest"], "avg_delay", "carrier", analytics.TOP_K)
 
 
+def running_origin_means(label: str) -> Callable[[DataFrame], DataFrame]:
+    """The running mean departure delay of every origin and ``label``, a carrier or destination."""
+
+    def aggregate(flights: DataFrame) -> DataFrame:
+        rows = flights.where(not_null("origin", label) & usable(F.col("dep_delay")))
+        return rows.groupBy("origin", label).agg(F.avg("dep_delay").alias("avg_delay"))
+
+    return aggregate
+
+
+def rank_origin_means(label: str) -> Callable[[DataFrame], DataFrame]:
+    """Finish ``running_origin_means``: per origin, the ten lowest distinct means."""
+    return lambda state: lowest_k(state, ["origin"], "avg_delay", label, analytics.TOP_K)
+
+
 def _nulls_last(name: str) -> list:
     """Sort key parts that order a nullable column ascending with nulls last."""
     return [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
@@ -98,5 +113,7 @@ def _whole_feed_sql(question_sql: str, years=ALL_YEARS) -> str:
 
 CUMULATIVE_AIRPORT_TRAFFIC_SQL = _whole_feed_sql(analytics.AIRPORT_TRAFFIC_SQL)
 CUMULATIVE_CARRIER_ARRIVAL_DELAY_SQL = _whole_feed_sql(analytics.CARRIER_ARRIVAL_DELAY_SQL)
+CUMULATIVE_TOP_CARRIERS_BY_ORIGIN_SQL = _whole_feed_sql(analytics.TOP_CARRIERS_BY_ORIGIN_SQL)
+CUMULATIVE_TOP_DESTINATIONS_BY_ORIGIN_SQL = _whole_feed_sql(analytics.TOP_DESTINATIONS_BY_ORIGIN_SQL)
 CUMULATIVE_TOP_CARRIERS_BY_ROUTE_SQL = _whole_feed_sql(analytics.TOP_CARRIERS_BY_ROUTE_SQL)
 CUMULATIVE_BEST_FLIGHTS_BY_HALF_DAY_SQL = _whole_feed_sql(analytics.BEST_FLIGHTS_BY_HALF_DAY_SQL, (2008,))

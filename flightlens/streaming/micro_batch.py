@@ -147,3 +147,7 @@ def _one_batch_sql(question_sql: str, years: Iterable[int] = ALL_YEARS) -> str:
 
 STREAM_AIRPORT_TRAFFIC_SQL = _one_batch_sql(analytics.AIRPORT_TRAFFIC_SQL)
 STREAM_CARRIER_ARRIVAL_DELAY_SQL = _one_batch_sql(analytics.CARRIER_ARRIVAL_DELAY_SQL)
+STREAM_BUSIEST_AIRPORTS_SQL = (
+    f"SELECT batch_id, row_number() OVER w AS position, airport, movements FROM ({STREAM_AIRPORT_TRAFFIC_SQL}) traffic "
+    "WINDOW w AS (PARTITION BY batch_id ORDER BY movements DESC, airport) QUALIFY position <= 10"
+)

@@ -62,6 +62,11 @@ CASES = {
     "stream_carrier_arrival_delay": (q.stream_carrier_arrival_delay, mb.STREAM_CARRIER_ARRIVAL_DELAY_SQL),
     "cumulative_airport_traffic": (q.cumulative_airport_traffic, cu.CUMULATIVE_AIRPORT_TRAFFIC_SQL),
     "cumulative_carrier_arrival_delay": (q.cumulative_carrier_arrival_delay, cu.CUMULATIVE_CARRIER_ARRIVAL_DELAY_SQL),
+    "cumulative_top_carriers_by_origin": (q.cumulative_top_carriers_by_origin, cu.CUMULATIVE_TOP_CARRIERS_BY_ORIGIN_SQL),
+    "cumulative_top_destinations_by_origin": (
+        q.cumulative_top_destinations_by_origin, cu.CUMULATIVE_TOP_DESTINATIONS_BY_ORIGIN_SQL),
+    "stream_busiest_airports_top10": (q.stream_busiest_airports_top10, mb.STREAM_BUSIEST_AIRPORTS_SQL),
+    "carrier_punctuality_by_year": (q.carrier_punctuality_by_year, a.CARRIER_PUNCTUALITY_BY_YEAR_SQL),
     "cumulative_top_carriers_by_route": (q.cumulative_top_carriers_by_route, cu.CUMULATIVE_TOP_CARRIERS_BY_ROUTE_SQL),
     "cumulative_best_flights_by_half_day": (
         q.cumulative_best_flights_by_half_day, cu.CUMULATIVE_BEST_FLIGHTS_BY_HALF_DAY_SQL),
