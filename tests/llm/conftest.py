@@ -39,7 +39,3 @@ def no_documents(spark):
 @pytest.fixture(scope="session")
 def documents(spark, medium):
     return spark.read.parquet(f"{medium}/documents.parquet")
-
-
-def texts_of(frame) -> dict[int, str]:
-    return {r["doc_id"]: r["text"] or "" for r in frame.select("doc_id", "text").collect()}
