@@ -30,7 +30,7 @@ from flightlens.llm.text_batch import STEP, bytes_of, mixed, slices
 LENGTH, GRAM = 100, 20
 WIDTH = LENGTH - GRAM + 1  # runs in a string: an anchor is at most WIDTH - 1 bytes into it
 GROUP_ROWS = 100_000
-ANCHORS = "anchor long, around long, doc_id long, place int, first int, last int"
+ANCHORS = "anchor long, around long, doc_id long, place int, first int, last int, settled boolean"
 EXCERPTS = "anchor long, doc_id long, place int, first int, last int, excerpt binary"
 SPANS = "doc_id long, begin int, end int"
 
@@ -82,16 +82,41 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return runs[place].view(np.int64), around.view(np.int64), text[first], place, first, last
 
 
+def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Mark anchors whose surroundings came earlier in the same batch, before anything is shuffled.
+
+    Only the first of them has to meet the other batches' anchors. The others are repeats whatever those hold: adjoining
+    ones become one row, and each gets a key of its own, so that a very common anchor does not fill one task.
+    """
+    anchor, around, doc, place, first, last = columns
+    by_anchor = np.argsort(anchor)
+    same = anchor[by_anchor[1:]] == anchor[by_anchor[:-1]]
+    shared = by_anchor[np.append(same, False) | np.append(False, same)]
+    order = shared[np.lexsort((place[shared], doc[shared], around[shared], anchor[shared]))]
+    again = order[1:][(anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]])]
+    again = again[np.lexsort((first[again], doc[again]))]
+    fresh = np.ones(len(anchor), bool)
+    fresh[again] = False
+    begins = np.flatnonzero(np.append(len(again) > 0, (doc[again[1:]] != doc[again[:-1]]) | (first[again[1:]] > last[again[:-1]] + 1)))
+    head, tail = again[begins], again[np.append(begins[1:], len(again)) - 1] if len(begins) else again
+    own = mixed(doc[head].astype(np.uint64) * STEP + first[head].astype(np.uint64)).view(np.int64)
+    merged = [own, around[head], doc[head], place[head], first[head], last[tail], np.ones(len(head), bool)]
+    return [np.concatenate([c[fresh], m]) for c, m in zip([*columns, ~fresh], merged, strict=True)]
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in ANCHORS.split(", ")]
     for batch in batches:
         data, bounds = bytes_of(batch["text"])
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        parts = []
         for a, b in slices(bounds):
             part = bounds[a : b + 1] - bounds[a]
             anchor, around, text, place, first, last = anchors(data[bounds[a] : bounds[b]], part)
             base = part[text]
-            columns = [anchor, around, ids[a + text], *((x - base).astype(np.int32) for x in (place, first, last))]
+            parts.append([anchor, around, ids[a + text], *((x - base).astype(np.int32) for x in (place, first, last))])
+        if parts:
+            columns = _settle_early([np.concatenate(c) for c in zip(*parts, strict=True)])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
@@ -103,17 +128,17 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, around, doc, place = (table[c].to_numpy() for c in ("anchor", "around", "doc_id", "place"))
         order = np.lexsort((place, doc, around, anchor))
         same_anchor = anchor[order[1:]] == anchor[order[:-1]]
-        again = np.append(False, same_anchor & (around[order[1:]] == around[order[:-1]]))
+        again = np.append(False, same_anchor & (around[order[1:]] == around[order[:-1]])) | table["settled"].to_numpy()[order]
         groups = np.cumsum(np.append(True, ~same_anchor)) - 1
         kinds = np.bincount(groups, weights=~again)[groups]
         chosen = again | (kinds > 1)
-        out = table.take(order[chosen]).drop_columns("around").combine_chunks()
+        out = table.take(order[chosen]).drop_columns(["around", "settled"]).combine_chunks()
         return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in out.columns), pa.array(again[chosen])], [*out.column_names, "settled"])
 
     def repeated(table: pa.Table) -> pa.Table:
         anchor = table["anchor"].to_numpy()
         same = anchor[1:] == anchor[:-1]
-        return table.filter(pa.array(np.append(same, False) | np.append(False, same)))
+        return table.filter(pa.array(np.append(same, False) | np.append(False, same) | table["settled"].to_numpy()))
 
     for batch in batches:
         if not batch.num_rows:
