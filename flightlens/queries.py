@@ -25,6 +25,7 @@ from flightlens.sources import serving_lines
 from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
+from flightlens.sources.text import read_text_lines
 from flightlens.streaming import cumulative, micro_batch
 from flightlens.streaming import sink as stream_sink
 
@@ -203,6 +204,14 @@ def load_best_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def refresh_best_flight_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the best flights of the raw lines as text, load that text into a copy of the serving table; return the table."""
+    saved, target = scratch_path(spark, "best_flight_text"), scratch_path(spark, "best_flight_store")
+    jobs.run_best_flights_by_half_day(_lines(spark, tables_dir), saved)
+    serving.load_best_flights(read_text_lines(spark, saved), target, read_table(spark, tables_dir, "best_flight_store"))
+    return spark.read.parquet(target)
+
+
 # --- itineraries -----------------------------------------------------------------------------
 
 def two_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from flightlens.plans.serving import load_best_flights
+from flightlens.plans.serving import load_best_flights, publish_best_flights
 from flightlens.schema import SERVING_SCHEMA
 from flightlens.sinks.serving import write_serving_table
 
@@ -64,3 +64,15 @@ def test_load_lines_last_wins_and_counts(spark, tmp_path):
     assert [r[6] for r in table if r[5] == 930] == [-12.0]
     again = load_best_flights(lines, str(tmp_path / "s2"), spark.read.parquet(str(tmp_path / "s1")))
     assert sorted(tuple(r) for r in spark.read.parquet(again.target).collect()) == table
+
+
+def test_refresh_through_text_equals_direct_publication(spark, medium, tmp_path):
+    from flightlens.plans import jobs
+    from flightlens.queries import refresh_best_flight_store_job
+
+    lines, store = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("flight_lines", "best_flight_store"))
+    parsed = jobs._flights(lines)
+    publish_best_flights(parsed, str(tmp_path / "direct"), store)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    direct = spark.read.parquet(str(tmp_path / "direct")).collect()
+    assert sorted(refresh_best_flight_store_job(spark, medium).collect(), key=key) == sorted(direct, key=key)
