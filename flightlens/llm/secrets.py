@@ -7,8 +7,7 @@ It learns from findings whose label is beyond doubt (see ``label_clear_cases``)
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
