@@ -7,20 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import usable
 from flightlens.functions.timeofday import half_day
 
 
-def with_departure(flights: DataFrame) -> DataFrame:
-    """Flights with a usable departure delay."""
-    return flights.where(usable(F.col("dep_delay")))
-
-
-def with_arrival(flights: DataFrame) -> DataFrame:
-    """Flights with a usable arrival delay."""
-    return flights.where(usable(F.col("arr_delay")))
-
-
 def for_years(flights: DataFrame, years: Iterable[int] = (2008,)) -> DataFrame:
     """Flights whose flight_date falls in one of the calendar ``years``.
 
