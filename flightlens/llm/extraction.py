@@ -143,41 +143,44 @@ def content_gain(block: Block) -> float:
 
 
 def cheapest_labels(gains: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """True for every block on the content side of the minimum cut; ``ties`` are (block, block, cost of differing)."""
-    n = len(gains)
-    source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-
-    def edge(a: int, b: int, there: float, back: float) -> None:
-        room[a][b] = room[a].get(b, 0.0) + there
-        room[b][a] = room[b].get(a, 0.0) + back
-
-    for i, gain in enumerate(gains):
-        if gain > 0:
-            edge(source, i, gain, 0.0)
-        else:
-            edge(i, sink, -gain, 0.0)
+    """True for every block on the content side of the minimum cut; ``ties`` are (block, block, cost of differing).
+
+    The content terminal feeds every block with a gain, the boilerplate terminal drains those with a loss. Flow goes to the
+    nearest block that can still drain it. Blocks from which none can be reached are content and are not searched again, so
+    the work on a page of very many blocks grows with their number.
+    """
+    room: list[dict[int, float]] = [{} for _ in gains]
     for a, b, cost in ties:
-        edge(a, b, cost, cost)
-    while True:
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
-            a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        room[a][b] = room[b][a] = room[a].get(b, 0.0) + cost
+    drain = [max(0.0, -gain) for gain in gains]
+    content = [False] * len(gains)
+    for start, supply in enumerate(gains):
+        while supply > 1e-9 and not content[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, left in room[a].items():
+                    if left > 1e-9 and b not in came and not content[b]:
+                        came[b] = a
+                        if drain[b] > 1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                for a in came:
+                    content[a] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((came[b], b))
+                b = came[b]
+            flow = min(supply, drain[end], *(room[a][b] for a, b in path))
+            supply -= flow
+            drain[end] -= flow
+            for a, b in path:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
 
 
 def main_text(page: str | None) -> str:

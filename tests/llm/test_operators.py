@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,21 @@ def test_minimum_cut_follows_neighbours():
     assert extraction.cheapest_labels([5.0, -3.0, 5.0], ties) == [True, False, True]
 
 
+def test_page_of_very_many_undecided_blocks():
+    rows = "".join(f"<p>some words of a text {i}</p><p><a href=x>a link with words {i}</a></p>" for i in range(20000))
+    assert extraction.main_text(f"<body>{rows}</body>").count("\n") < 20000
+
+
+def test_minimum_cut_is_the_cheapest_labelling():
+    rng = random.Random(3)
+    for _ in range(200):
+        n = rng.randint(1, 7)
+        gains = [rng.uniform(-3, 3) for _ in range(n)]
+        ties = [(a, b, rng.choice([0.5, 1.0])) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.5]
+        cost = lambda x: sum(max(0, g) * (not c) + max(0, -g) * c for g, c in zip(gains, x, strict=True)) + sum(w * (x[a] != x[b]) for a, b, w in ties)
+        assert cost(extraction.cheapest_labels(gains, ties)) == pytest.approx(min(map(cost, product([False, True], repeat=n))))
+
+
 def test_lookup_table_is_even_and_stable():
     names = [f"s{i}" for i in range(20)]
     table = shards.fill_table(names, 5003)
