@@ -6,6 +6,8 @@ corpus in disk space, so the work is done in three steps that give the same answ
 1. Sample suffixes. In every 100-byte string the 20-byte run with the least hash is its anchor. Equal strings have
    equal anchors, so anchors are sorted into groups through Spark's shuffle, whose sort goes to disk when it must.
    An anchor that is alone proves its strings unique, and one whose whole surroundings came earlier proves them repeated.
+   At the edge of a passage that a large part of the corpus shares, one anchor has as many surroundings as there are
+   documents. Strings at such anchors are told apart by a hash of their own instead, so no group gathers them all.
 2. Sort the rest by induction. The suffixes at the remaining anchors are sorted by their bytes, with the lengths of
    common prefixes between neighbours. The order of the suffixes one byte further left follows from that order and the
    added byte alone, and so do their common prefixes; so it goes on through all strings that have the anchor. Strings
@@ -30,6 +32,7 @@ from flightlens.llm.text_batch import STEP, bytes_of, mixed, slices
 LENGTH, GRAM = 100, 20
 WIDTH = LENGTH - GRAM + 1  # runs in a string: an anchor is at most WIDTH - 1 bytes into it
 GROUP_ROWS = 100_000
+SAMPLE_SHARE, COMMON_ROWS, COMMON_ANCHORS = 100, 20, 10_000  # one text in SAMPLE_SHARE shows which anchors are common
 ANCHORS = "anchor long, around long, doc_id long, place int, first int, last int, settled boolean"
 EXCERPTS = "anchor long, doc_id long, place int, first int, last int, excerpt binary"
 SPANS = "doc_id long, begin int, end int"
@@ -48,10 +51,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * STEP)
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, bounds: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """(anchor hash, hash of all bytes its strings cover, text number, place, first and last string) of each anchor.
 
-    Places count from the start of ``data``; the strings that share an anchor start at ``first`` to ``last``.
+    Places count from the start of ``data``; the strings that share an anchor start at ``first`` to ``last``. Where the
+    anchor is in ``common``, each string is an anchor of its own, 100 bytes long.
     """
     n = len(data)
     empty = np.zeros(0, np.int64)
@@ -77,9 +81,18 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     place = (least[starts] & low).astype(np.int64)
     new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[starts[1:]] != text[starts[:-1]])))
     first, last, place = starts[new], starts[np.append(new[1:], len(starts)) - 1], place[new]
+    anchor = runs[place]
+    split = np.isin(anchor.view(np.int64), common) if common is not None and len(common) else np.zeros(len(anchor), bool)
+    if split.any():
+        times = np.where(split, last - first + 1, 1)
+        row = np.repeat(np.arange(len(anchor)), times)
+        first = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        anchor, split = anchor[row], split[row]
+        last, place = np.where(split, first, last[row]), np.where(split, first, place[row])
     covered = (sums[last + LENGTH] - sums[first]) * inverse[first]
     around = mixed(covered + (place - first).astype(np.uint64) * STEP) + (last - first).astype(np.uint64)
-    return runs[place].view(np.int64), around.view(np.int64), text[first], place, first, last
+    anchor = np.where(split, mixed(around + STEP), anchor)
+    return anchor.view(np.int64), around.view(np.int64), text[first], place, first, last
 
 
 def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -89,6 +102,8 @@ def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
     ones become one row, and each gets a key of its own, so that a very common anchor does not fill one task.
     """
     anchor, around, doc, place, first, last = columns
+    if not len(anchor):
+        return [*columns, np.zeros(0, bool)]
     by_anchor = np.argsort(anchor)
     same = anchor[by_anchor[1:]] == anchor[by_anchor[:-1]]
     shared = by_anchor[np.append(same, False) | np.append(False, same)]
@@ -104,7 +119,7 @@ def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
     return [np.concatenate([c[fresh], m]) for c, m in zip([*columns, ~fresh], merged, strict=True)]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], common: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in ANCHORS.split(", ")]
     for batch in batches:
         data, bounds = bytes_of(batch["text"])
@@ -112,7 +127,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for a, b in slices(bounds):
             part = bounds[a : b + 1] - bounds[a]
-            anchor, around, text, place, first, last = anchors(data[bounds[a] : bounds[b]], part)
+            anchor, around, text, place, first, last = anchors(data[bounds[a] : bounds[b]], part, common)
             base = part[text]
             parts.append([anchor, around, ids[a + text], *((x - base).astype(np.int32) for x in (place, first, last))])
         if parts:
@@ -272,15 +287,28 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """The anchors with the most different surroundings in a sample of the texts, at most COMMON_ANCHORS.
+
+    They only decide how strings are compared, never which count as repeats.
+    """
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SHARE)) == 0).mapInArrow(_anchors, ANCHORS)
+    counts = sample.select("anchor", "around").distinct().groupBy("anchor").count().where(F.col("count") >= COMMON_ROWS)
+    return np.array([r[0] for r in counts.orderBy(F.desc("count"), "anchor").limit(COMMON_ANCHORS).collect()], np.int64)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (integer doc_id, text): its bytes, those removed, and a digest of what is left.
 
     A byte goes if a 100-byte string over it also starts earlier, in a document with a smaller doc_id or before it in
     the same one. Strings never cross documents and are judged on the texts as given. ``spans`` lists the maximal runs
-    of removed bytes. A null text is empty; texts under 100 bytes stay whole. doc_id is unique; other columns are ignored.
+    of removed bytes. A null text is empty; texts under 100 bytes stay whole. doc_id is unique; rows without one have no
+    place in the order, so they stay whole and count as nobody's earlier text. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sampled = texts.mapInArrow(_anchors, ANCHORS).repartition("anchor").sortWithinPartitions("anchor")
+    known = texts.where("doc_id is not null")
+    common = common_anchors(known)
+    sampled = known.mapInArrow(lambda b: _anchors(b, common), ANCHORS).repartition("anchor").sortWithinPartitions("anchor")
     shared = stored(sampled.mapInArrow(_sort_out, "anchor long, doc_id long, place int, first int, last int, settled boolean"), "anchors")
     span = F.when(F.col("settled"), F.struct(F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end")))
     unsettled = F.when(~F.col("settled"), F.struct("anchor", "place", "first", "last"))

@@ -107,7 +107,10 @@ def test_no_benchmark_means_no_hits(edges, spark):
     assert len(rows) == edges.count() and not any(r["contaminated"] or r["items"] for r in rows)
 
 
-def test_repeated_spans(table):
+@pytest.mark.parametrize("common_rows", [1, repeated_spans.COMMON_ROWS])
+def test_repeated_spans(table, common_rows, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "COMMON_ROWS", common_rows)  # at 1, every sampled anchor counts as common
+    monkeypatch.setattr(repeated_spans, "SAMPLE_SHARE", 3)
     seen, want = set(), {}
     for k, text in sorted(texts_of(table).items()):
         body = text.encode()
@@ -122,6 +125,15 @@ def test_repeated_spans(table):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows} == want
 
 
+def test_repeated_spans_of_short_texts_and_rows_without_id(spark):
+    text = "0123456789" * 30
+    rows = [(None, text), (None, None), (1, "short"), (2, text[:150]), (3, text[:150])]
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found) == [(0, 0, 0), (0, 300, 0), (1, 5, 0), (2, 150, 140), (3, 150, 150)]
+    only_short = spark.createDataFrame(rows[2:3], "doc_id long, text string")
+    assert repeated_spans.remove_repeats(only_short).first()["n_removed"] == 0
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
