@@ -5,8 +5,9 @@ place for each coordinate, ranks them. Coordinates are grouped into bands; docum
 candidates. At the threshold of 0.75 a pair shares none of the bands about once in 100,000 cases.
 
 Candidates form clusters. Documents with equal shingle sets count once. A cluster is compared in blocks of bounded
-size, block against block, so no task holds more than two blocks however large the cluster is. A task reports links
-that connect its documents, not all pairs.
+size, so no task grows with the cluster. A few of its documents go to every block and connect the blocks' groups; variants
+of one text are then one group after a single pass. Only documents still outside their cluster's largest group are
+compared with all its blocks. A task reports links that connect its documents, not all pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import components, stored
@@ -26,6 +27,7 @@ SHINGLE, PERCENT = 5, 75
 BANDS, ROWS = 60, 6
 UNIVERSE = 1 << 20
 BLOCK_SHINGLES = 1_000_000
+GUIDES = 16  # about so many documents of a cluster go to all its blocks
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -81,7 +83,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = pa.array([x.tobytes() for x in shingle_sets(batch["text"])], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["cluster"], batch["blocks"], sets], ["doc_id", "cluster", "blocks", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["cluster"], batch["places"], sets], ["doc_id", "cluster", "places", "shingles"])
 
 
 def connecting_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -124,17 +126,55 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
+def _compare(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links (a, b) within each group of documents; ``dealt`` (doc_id, cluster, places) says in which of a cluster's groups one is."""
+    sets = texts.join(dealt, "doc_id").mapInArrow(_sets, "doc_id long, cluster long, places array<long>, shingles binary")
+    spread = sets.select("doc_id", "cluster", "shingles", F.explode("places").alias("place"))
+    return spread.groupBy("cluster", "place").applyInArrow(_confirm, "a long, b long")
+
+
+def _linked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, root) over the confirmed links among ``members`` (doc_id, n_shingles, cluster)."""
+
+    def block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+    def all_of(blocks: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+    n_blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("long")
+    sized = stored(members.join(members.groupBy("cluster").agg(n_blocks.alias("blocks"), F.count("*").alias("n")), "cluster"), "clusters")
+    guide = F.pmod(F.xxhash64("doc_id", F.lit("guide")), F.ceil(F.col("n") / GUIDES)) == 0
+    places = F.when(guide, all_of("blocks")).otherwise(F.array(block("blocks")))
+    tree = components(_compare(texts, sized.select("doc_id", "cluster", places.alias("places"))))
+
+    grouped = sized.where("blocks > 1").join(tree.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("root", "doc_id"))
+    parts = grouped.groupBy("cluster", "part").agg(F.sum("n_shingles").alias("size"))
+    largest = parts.groupBy("cluster").agg(F.max_by("part", F.struct("size", "part")).alias("largest"))
+    split = stored(grouped.join(largest, "cluster").withColumn("outside", F.col("part") != F.col("largest")), "split-clusters")
+    outside = split.where("outside").groupBy("cluster").agg(n_blocks.alias("rows"))
+    if outside.isEmpty():
+        return tree
+    # Group (row, column) holds the outsiders of a row and all documents of a column.
+    own = F.transform(all_of("rows"), lambda row: row * F.col("blocks") + block("blocks"))
+    across = F.transform(all_of("blocks"), lambda column: block("rows") * F.col("blocks") + column)
+    places = F.when(F.col("outside"), F.array_union(own, across)).otherwise(own)
+    late = _compare(texts, split.join(outside, "cluster").select("doc_id", "cluster", places.alias("places")))
+    return components(late.union(tree.select("node", "root")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id and ``kept``.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of at least 0.75; the
     component is the least doc_id reachable over links. A null, empty or wordless text has an empty set and is linked
-    with nothing. doc_id is a unique integer; other columns are ignored.
+    with nothing. doc_id is a unique integer; a row without one is linked with nothing, has no component and is kept.
+    Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"), "signatures")
     same = ["n_shingles", "set_1", "set_2"]
-    classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    classes = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
     firsts = described.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
@@ -144,20 +184,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     roots = tree.select("root").distinct()
     members = tree.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).union(roots.select("root", "root"))
-    sized = members.join(described.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    sets = texts.join(members.join(blocks, "cluster"), "doc_id").mapInArrow(_sets, "doc_id long, cluster long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("doc_id", "shingles", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    links = dealt.groupBy("cluster", "i", "j").applyInArrow(_confirm, "a long, b long")
-    linked = components(links).select(F.col("node").alias("first_id"), "root")
+    linked = _linked(texts, members.join(described.select("doc_id", "n_shingles"), "doc_id"))
 
-    known = described.select("doc_id", *same).join(classes, same, "left").join(linked, "first_id", "left")
-    component = F.coalesce("root", "first_id", "doc_id")
-    return known.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    known = described.select("doc_id", *same).join(classes, same, "left").join(linked.select(F.col("node").alias("first_id"), "root"), "first_id", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first_id", "doc_id"))
+    kept = F.coalesce(component == F.col("doc_id"), F.lit(True))
+    return known.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with all columns, one document of each component."""
-    return documents.join(near_duplicates(documents).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """``documents`` with all columns, one document of each component; rows without a doc_id stay."""
+    return documents.join(near_duplicates(documents).where("not kept").select("doc_id"), "doc_id", "left_anti")

@@ -8,12 +8,12 @@ rejection. The order changes the cost, never the verdict: a text is kept if no r
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.spans import SPACE
+from flightlens.llm.spans import SPACE, let
 
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 500
@@ -25,11 +25,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body and its lambdas use it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_words(tokens: Column) -> Column:
     """How many words lie in a three-word window that occurs at least twice in the text."""
 
@@ -42,13 +37,13 @@ def repeated_words(tokens: Column) -> Column:
         again = F.filter(w, lambda x, k: F.coalesce((x["h"] == F.get(w, k - 1)["h"]) | (x["h"] == F.get(w, k + 1)["h"]), F.lit(False)))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
 
-    return _let(_let(tokens, windows), covered)
+    return let(let(tokens, windows), covered)
 
 
 def repeated_lines(text: Column) -> Column:
     """How many lines with a word equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.regexp_like(x, F.lit(f"[^{SPACE}]")))
-    return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def symbols(text: Column) -> Column:

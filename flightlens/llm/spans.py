@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
+RUN = 500
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def located(text: Column, pattern: str, hint: str | None = None) -> Column:
@@ -17,7 +25,7 @@ def located(text: Column, pattern: str, hint: str | None = None) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["gap"])
@@ -25,7 +33,17 @@ def located(text: Column, pattern: str, hint: str | None = None) -> Column:
         item = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("value"), F.substring(pair["gap"], -40, 40).alias("before"))
         return F.struct(end.alias("at"), F.array_append(state["out"], item).alias("out"))
 
+    def run(state: Column, pairs: Column) -> Column:
+        matches = F.aggregate(pairs, F.struct(state["at"].alias("at"), none.alias("out")), step)
+        return let(matches, lambda m: F.struct(m["at"].alias("at"), F.array_append(state["runs"], m["out"]).alias("runs")))
+
+    def places(pairs: Column) -> Column:
+        # Appending copies an array, so matches are gathered in runs of bounded length, and then the runs.
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(RUN))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string,before:string>>>").alias("runs"))
+        return F.aggregate(firsts, start, lambda state, i: run(state, F.slice(pairs, i, RUN)), lambda s: F.flatten(s["runs"]))
+
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("hit")), lambda p: p["hit"].isNotNull())
     some = text.isNotNull() & (text.contains(hint) if hint else F.lit(True))
     some = some & F.regexp_like(text, F.lit(pattern))
-    return F.when(some, F.aggregate(pairs, start, step, lambda s: s["out"])).otherwise(start["out"])
+    return F.when(some, let(pairs, places)).otherwise(none)

@@ -73,8 +73,22 @@ def test_near_duplicates(table):
 
 def test_large_clusters_are_compared_in_blocks(edges, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.near_duplicates(edges).collect()}
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
-    assert {tuple(r) for r in near_duplicates.near_duplicates(edges).collect()} == whole
+    for shingles, guides in ((100, 16), (100, 1), (1000, 1)):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
+        monkeypatch.setattr(near_duplicates, "GUIDES", guides)
+        assert {tuple(r) for r in near_duplicates.near_duplicates(edges).collect()} == whole
+
+
+def test_large_cluster_of_chained_variants(spark, monkeypatch):
+    """Each text shares enough with the next one only, so no document is similar to all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(near_duplicates, "GUIDES", 2)
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(words[i * 10 : i * 10 + 104])) for i in range(40)] + [(None, " ".join(words[:104])), (None, "one of its kind")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(frame).collect()
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in found} == {(i, 0, i == 0) for i in range(40)} | {(None, None, True)}
+    assert near_duplicates.keep_one_each(frame).count() == 3
 
 
 def test_benchmark_hits(spark, table, medium, edge_texts):
