@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import stored
+from flightlens.llm.spans import document_key
 from flightlens.llm.text_batch import bytes_of, run_hashes, slices, word_hashes
 
 NOT_WORDS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])  # ASCII but letters and digits
@@ -91,8 +92,15 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A window is ten consecutive words of a benchmark text, or all words of a shorter one. n_hit counts the document's
     words inside any window's occurrence; ``items`` lists the item_ids with such windows, sorted as strings. Null and
-    wordless texts have no words and match nothing. doc_id is unique; other columns of both tables are ignored.
+    wordless texts have no words and match nothing. Repeated rows and rows without a doc_id are judged like any other;
+    benchmark rows without an item_id and other columns of both tables are ignored.
     """
+    hits = _hits_by_document(documents, benchmark)
+    return hits.select("document.doc_id", "n_words", "n_hit", "items", "contaminated")
+
+
+def _hits_by_document(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``benchmark_hits`` with the ``document_key`` as ``document`` in place of doc_id."""
     session = documents.sparkSession
     schema = f"id %s, n_words long, marks {MARKS_SQL}"
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("id"), "text")
@@ -106,24 +114,25 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         table[at] = np.int64(bits).view(np.uint64)
     shared = session.sparkContext.broadcast(table)
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    texts = documents.select(document_key().alias("id"), "text")
     kind = dict(texts.dtypes)["id"]
     scanned = stored(texts.mapInArrow(lambda b: _marked(b, short, shared.value), schema % kind), "fingerprints")
-    ours = scanned.select(F.col("id").alias("doc_id"), F.explode("marks").alias("m")).select("doc_id", "m.*")
+    ours = scanned.select(F.col("id").alias("document"), F.explode("marks").alias("m")).select("document", "m.*")
     theirs = items.select("item_id", "mark", "length", F.col("around").alias("their_words"))
     pairs = ours.join(theirs, ["mark", "length"])
     before = _agreeing(F.col("around"), F.col("their_words"), list(range(REACH - 1, -1, -1)))
     after = _agreeing(F.col("around"), F.col("their_words"), list(range(REACH, REACH + WINDOW)))
     long_hit = F.when(before + after >= WINDOW, F.struct((F.col("place") - before).alias("from"), (F.col("place") + after - 1).alias("to")))
     short_hit = F.when(F.col("around") == F.col("their_words"), F.struct(F.col("place").alias("from"), (F.col("place") + F.col("length") - 1).alias("to")))
-    hits = pairs.select("doc_id", "item_id", F.when(F.col("length") == WINDOW, long_hit).otherwise(short_hit).alias("span")).where("span is not null")
-    found = hits.groupBy("doc_id").agg(F.collect_set("span").alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))
+    hits = pairs.select("document", "item_id", F.when(F.col("length") == WINDOW, long_hit).otherwise(short_hit).alias("span")).where("span is not null")
+    found = hits.groupBy("document").agg(F.collect_set("span").alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))
     places = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["from"], s["to"]))))
-    joined = scanned.select(F.col("id").alias("doc_id"), "n_words").join(found, "doc_id", "left")
+    joined = scanned.select(F.col("id").alias("document"), "n_words").join(found, "document", "left")
     n_hit = F.when(F.col("spans").isNull(), 0).otherwise(F.size(places)).cast("long")
-    return joined.select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated"))
+    return joined.select("document", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` with all columns, without those that hold a benchmark window."""
-    return documents.join(benchmark_hits(documents, benchmark).where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    leaks = _hits_by_document(documents, benchmark).where("contaminated").select(F.col("document").alias("leak"))
+    return documents.join(leaks, document_key() == leaks["leak"], "left_anti")

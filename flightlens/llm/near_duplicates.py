@@ -168,8 +168,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of at least 0.75; the
     component is the least doc_id reachable over links. A null, empty or wordless text has an empty set and is linked
-    with nothing. doc_id is a unique integer; a row without one is linked with nothing, has no component and is kept.
-    Other columns are ignored.
+    with nothing. doc_id is an integer; a row without one is linked with nothing, has no component and is kept. Rows
+    that repeat a doc_id are the same document and get the same result. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"), "signatures")
@@ -193,5 +193,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with all columns, one document of each component; rows without a doc_id stay."""
-    return documents.join(near_duplicates(documents).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """``documents`` with all columns, one document of each component, once each; rows without a doc_id stay."""
+    kept = documents.join(near_duplicates(documents).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once)

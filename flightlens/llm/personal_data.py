@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.spans import SPACE, located
+from flightlens.llm.spans import SPACE, document_key, located
 
 KINDS = ["email", "ip", "card", "phone"]
 # Look-behinds and possessive quantifiers find the same matches as the plain patterns, in linear time.
@@ -62,11 +62,11 @@ def number_tokens(text: Column) -> Column:
 
 
 def scan(documents: DataFrame) -> DataFrame:
-    """doc_id, ``base`` (fixed matches) and ``tokens`` (number tokens, ``known`` if a fixed match touches them)."""
-    found = documents.select("doc_id", fixed_matches(F.col("text")).alias("base"), number_tokens(F.col("text")).alias("tokens"))
+    """``document`` (its key), ``base`` (fixed matches) and ``tokens`` (number tokens, ``known`` if a fixed match touches them)."""
+    found = documents.select(document_key().alias("document"), fixed_matches(F.col("text")).alias("base"), number_tokens(F.col("text")).alias("tokens"))
     touches = lambda t: F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     known = F.transform("tokens", lambda t: F.struct(t["start"], t["end"], t["value"], t["pattern"], touches(t).alias("known")))
-    return found.select("doc_id", "base", known.alias("tokens"))
+    return found.select("document", "base", known.alias("tokens"))
 
 
 def confident_patterns(tokens: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_instances: int = MIN_INSTANCES) -> DataFrame:
@@ -88,14 +88,15 @@ def confident_patterns(tokens: DataFrame, rounds: int = ROUNDS, min_confidence:
 def find_personal_data(scanned: DataFrame) -> DataFrame:
     """Per row of ``scan``: doc_id, ``base`` and ``spans``, arrays of (start, rank, end); rank 4 marks found identifiers.
 
-    A null or empty text has no spans. ``scanned`` is read several times, so pass a stored table.
+    A null or empty text has no spans; repeated rows and rows without a doc_id are searched like any other.
+    ``scanned`` is read several times, so pass a stored table.
     """
-    tokens = scanned.select("doc_id", F.explode("tokens").alias("t")).select("doc_id", "t.*")
+    tokens = scanned.select("document", F.explode("tokens").alias("t")).select("document", "t.*")
     new = tokens.where("not known").join(confident_patterns(tokens).select("pattern"), "pattern", "left_semi")
-    added = new.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")).alias("added"))
-    joined = scanned.select("doc_id", "base").join(added, "doc_id", "left")
+    added = new.groupBy("document").agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")).alias("added"))
+    joined = scanned.select("document", "base").join(added, "document", "left")
     spans = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "added")))
-    return joined.select("doc_id", "base", spans.alias("spans"))
+    return joined.select("document.doc_id", "base", spans.alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

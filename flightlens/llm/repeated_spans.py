@@ -95,6 +95,15 @@ def anchors(data: np.ndarray, bounds: np.ndarray, common: np.ndarray | None = No
     return anchor.view(np.int64), around.view(np.int64), text[first], place, first, last
 
 
+def _later(order: np.ndarray, same: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which rows in ``order`` come after the first of their run; ``same`` says where a row continues the run before it.
+
+    A repeated row of the first's document is at the same place and so not later.
+    """
+    head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    return (doc[order] != doc[head]) | (place[order] != place[head])
+
+
 def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Mark anchors whose surroundings came earlier in the same batch, before anything is shuffled.
 
@@ -108,7 +117,8 @@ def _settle_early(columns: list[np.ndarray]) -> list[np.ndarray]:
     same = anchor[by_anchor[1:]] == anchor[by_anchor[:-1]]
     shared = by_anchor[np.append(same, False) | np.append(False, same)]
     order = shared[np.lexsort((place[shared], doc[shared], around[shared], anchor[shared]))]
-    again = order[1:][(anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]])]
+    same = np.append(False, (anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]]))[: len(order)]
+    again = order[_later(order, same, doc, place)]
     again = again[np.lexsort((first[again], doc[again]))]
     fresh = np.ones(len(anchor), bool)
     fresh[again] = False
@@ -143,7 +153,8 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, around, doc, place = (table[c].to_numpy() for c in ("anchor", "around", "doc_id", "place"))
         order = np.lexsort((place, doc, around, anchor))
         same_anchor = anchor[order[1:]] == anchor[order[:-1]]
-        again = np.append(False, same_anchor & (around[order[1:]] == around[order[:-1]])) | table["settled"].to_numpy()[order]
+        same = np.append(False, same_anchor & (around[order[1:]] == around[order[:-1]]))
+        again = _later(order, same, doc, place) | table["settled"].to_numpy()[order]
         groups = np.cumsum(np.append(True, ~same_anchor)) - 1
         kinds = np.bincount(groups, weights=~again)[groups]
         chosen = again | (kinds > 1)
@@ -171,11 +182,12 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(found)
 
 
-def repeats_by_induction(excerpts: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+def repeats_by_induction(excerpts: np.ndarray, nearest: np.ndarray, farthest: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Which strings came earlier: row i, column k for the string that starts k bytes before the i-th anchor.
 
     ``excerpts`` has WIDTH - 1 bytes before each anchor and LENGTH from it, in the order of the corpus. Only the strings
-    from ``nearest`` to ``farthest`` bytes before an anchor belong to it.
+    from ``nearest`` to ``farthest`` bytes before an anchor belong to it. ``number`` counts the anchors; repeated rows of a
+    document share theirs.
     """
     n = len(excerpts)
     found = np.zeros((n, WIDTH + 1), bool)
@@ -188,9 +200,9 @@ def repeats_by_induction(excerpts: np.ndarray, nearest: np.ndarray, farthest: np
     for k in range(WIDTH):
         own = (nearest[order] <= k) & (k <= farthest[order])
         classes = np.flatnonzero(common < LENGTH)
-        earliest = np.minimum.reduceat(np.where(own, order, n), classes)
+        earliest = np.minimum.reduceat(np.where(own, number[order], n), classes)
         earliest = np.repeat(earliest, np.diff(np.append(classes, n)))
-        found[order, k] = own & (order > earliest)
+        found[order, k] = own & (number[order] > earliest)
         if k == WIDTH - 1:
             break
         added = excerpts[order, WIDTH - 2 - k]
@@ -223,7 +235,8 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         excerpts = np.zeros((len(table), WIDTH - 1 + LENGTH), np.uint8)
         for row, text, before in zip(excerpts, table["excerpt"].to_pylist(), place - first, strict=True):
             row[WIDTH - 1 - before :][: len(text)] = np.frombuffer(text, np.uint8)
-        found = repeats_by_induction(excerpts, place - last, place - first)
+        number = np.cumsum(np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))) - 1
+        found = repeats_by_induction(excerpts, place - last, place - first, number)
         edges = np.diff(np.pad(found, ((0, 0), (1, 0))).astype(np.int8), axis=1)
         row, near = np.nonzero(edges == 1)
         far = np.nonzero(edges == -1)[1] - 1
@@ -302,8 +315,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A byte goes if a 100-byte string over it also starts earlier, in a document with a smaller doc_id or before it in
     the same one. Strings never cross documents and are judged on the texts as given. ``spans`` lists the maximal runs
-    of removed bytes. A null text is empty; texts under 100 bytes stay whole. doc_id is unique; rows without one have no
-    place in the order, so they stay whole and count as nobody's earlier text. Other columns are ignored.
+    of removed bytes. A null text is empty; texts under 100 bytes stay whole. Repeated rows are one document and get the same
+    result. Rows without a doc_id have no place in the order, so they stay whole and count as nobody's earlier text. Other
+    columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null")

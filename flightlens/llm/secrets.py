@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.spans import located
+from flightlens.llm.spans import document_key, located
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 SECRET_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)"
@@ -31,9 +31,12 @@ REPLACEMENT = "[SECRET]"
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, end, value, before) of every candidate in ``documents`` (doc_id, text); places are code points."""
-    found = documents.select("doc_id", F.explode(located(F.col("text"), CANDIDATE)).alias("hit"))
-    return found.select("doc_id", "hit.*")
+    """(document, start, end, value, before) of every candidate in ``documents`` (doc_id, text).
+
+    ``document`` is the ``document_key``; places are code points. A null or empty text has no candidates.
+    """
+    found = documents.select(document_key().alias("document"), F.explode(located(F.col("text"), CANDIDATE)).alias("hit"))
+    return found.select("document", "hit.*")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
@@ -96,12 +99,18 @@ def find_secrets(candidates: DataFrame, labelled: DataFrame | None = None) -> Da
 
 
 def secrets_by_document(documents: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: doc_id, n_candidates, n_secrets and ``spans``, the secrets' places in order."""
-    place = F.when(F.col("secret"), F.struct("start", "end"))
-    per_doc = scored.groupBy("doc_id").agg(F.count("*").alias("n_candidates"), F.array_sort(F.collect_list(place)).alias("spans"))
-    joined = documents.select("doc_id").join(per_doc, "doc_id", "left")
+    """One row per row of ``documents``: doc_id, n_candidates, n_secrets and ``spans``, the secrets' places in order.
+
+    Repeated rows and rows without a doc_id are judged like any other.
+    """
+    place = F.struct("start", "end")
+    per_doc = scored.groupBy("document").agg(
+        F.size(F.collect_set(place)).cast("long").alias("n_candidates"),
+        F.array_sort(F.collect_set(F.when(F.col("secret"), place))).alias("spans"))
+    joined = documents.select("doc_id", document_key().alias("document")).join(per_doc, "document", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
-    return joined.select("doc_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), F.size(spans).cast("long").alias("n_secrets"), spans.alias("spans"))
+    n_candidates = F.coalesce("n_candidates", F.lit(0).cast("long"))
+    return joined.select("doc_id", n_candidates.alias("n_candidates"), F.size(spans).cast("long").alias("n_secrets"), spans.alias("spans"))
 
 
 def cut_out(text: Column, spans: Column, replacement: str = REPLACEMENT) -> Column:
@@ -116,8 +125,9 @@ def cut_out(text: Column, spans: Column, replacement: str = REPLACEMENT) -> Colu
 
 
 def redact(documents: DataFrame, scored: DataFrame) -> DataFrame:
-    """``documents`` with all rows and columns, secrets in ``text`` replaced by a marker."""
-    spans = scored.where("secret").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("secret_spans"))
-    joined = documents.join(spans, "doc_id", "left")
-    text = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(cut_out(F.col("text"), F.col("secret_spans")))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])
+    """``documents`` with all rows and columns, secrets in ``text`` replaced by a marker; a null text stays null."""
+    spans = scored.where("secret").groupBy("document").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    joined = documents.select(document_key().alias("document"), F.struct("*").alias("row")).join(spans, "document", "left")
+    whole = F.col("row")["text"]
+    text = F.when(F.col("spans").isNull(), whole).otherwise(cut_out(whole, F.col("spans")))
+    return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])

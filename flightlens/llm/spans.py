@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def document_key() -> Column:
+    """Tells the documents (doc_id, text) apart in joins. Rows without an id match on their text; repeated rows share a key."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+
+
 def located(text: Column, pattern: str, hint: str | None = None) -> Column:
     """Array of (start, end, value, before): every leftmost non-overlapping match of ``pattern``.
 
