@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns first, then identifiers that the words around them give away.
 
-The fixed patterns find mail and network addresses, payment cards and phone numbers. These finds seed a bootstrap:
-the word before a number-like token is a pattern, the token an instance. Patterns score by how far their instances
-are known personal data, instances by their best pattern, and so on for a few rounds over the whole corpus. Tokens
-behind a pattern that ends with high confidence are reported too, under the kind ``id``.
+The fixed patterns find mail and network addresses, payment cards and phone numbers. All these finds seed a bootstrap:
+the word before a find or a number-like token is a pattern, the find or token an instance. Patterns score by how far
+their instances are known personal data, instances by their best pattern, and so on for a few rounds over the whole
+corpus. Tokens behind a pattern that ends with high confidence are reported too, under the kind ``id``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,15 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TOKEN = rf"(?<![^{SPACE}])[^{SPACE}0-9]*+[0-9][^{SPACE}]*+"
+# A token with a digit, without a label such as ``id:`` before it, and the groups of digits that follow it after single spaces.
+TOKEN = (
+    rf"(?<![^{SPACE}:=])[^{SPACE}:=0-9]*+[0-9][^{SPACE}]*+"
+    rf"(?:(?<=[0-9)])\x20\(?[0-9][0-9)-]*+(?=[^{SPACE}\p{{L}}\p{{N}}]*+(?:[{SPACE}]|\z)))*+"
+)
+# Signs before a token's first letter or digit, but not the bracket of an area code.
+HEAD = r"\A((?:(?!\([0-9]++\)[\x20-]?[0-9])[^A-Za-z0-9+])*+)"
+# The last word that has a letter, without signs around it.
+WORD = rf"((?=[^{SPACE}]*\p{{L}})[\p{{L}}\p{{N}}](?:[^{SPACE}]*[\p{{L}}\p{{N}}])?)[^\p{{L}}\p{{N}}]*\z"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
@@ -30,8 +38,15 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _word(before: Column) -> Column:
+    return F.lower(F.regexp_extract(before, WORD, 1))
+
+
 def fixed_matches(text: Column) -> Column:
-    """Array of (start, rank, end) of the fixed patterns' matches in order; rank is the kind's place in ``KINDS``."""
+    """Array of (start, rank, end, value, pattern) of the fixed patterns' matches in order.
+
+    ``rank`` is the kind's place in ``KINDS``, ``pattern`` the word before the match.
+    """
     count = lambda x: F.char_length(_digits(x["value"]))
     found = [
         located(text, EMAIL, hint="@"),
@@ -42,31 +57,32 @@ def fixed_matches(text: Column) -> Column:
     ]
 
     def ranked(hits: Column, rank: int) -> Column:
-        return F.transform(hits, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end")))
+        return F.transform(hits, lambda x: F.struct(
+            x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), x["value"].alias("value"), _word(x["before"]).alias("pattern")))
 
     return F.array_sort(F.concat(*[ranked(hits, rank) for rank, hits in enumerate(found)]))
 
 
 def number_tokens(text: Column) -> Column:
-    """Array of (start, end, value, pattern): tokens with at least five digits and the word before each."""
+    """Array of (start, end, value, pattern): tokens with at least five digits, in one or more groups, and the word before each."""
     hits = F.filter(located(text, TOKEN), lambda x: F.char_length(_digits(x["value"])) >= 5)
 
     def item(x: Column) -> Column:
-        head = F.regexp_extract(x["value"], r"\A([^A-Za-z0-9+]*)", 1)
-        core = F.regexp_extract(x["value"], r"\A[^A-Za-z0-9+]*(.*?)[^A-Za-z0-9]*\z", 1)
-        start = x["start"] + F.char_length(head)
-        word = F.lower(F.regexp_extract(x["before"], rf"([^{SPACE}]+)[{SPACE}]*\z", 1))
-        return F.struct(start.alias("start"), (start + F.char_length(core)).alias("end"), core.alias("value"), word.alias("pattern"))
+        head = F.char_length(F.regexp_extract(x["value"], HEAD, 1))
+        core = F.regexp_extract(F.substr(x["value"], head + 1), r"(?s)\A(.*[A-Za-z0-9])", 1)
+        start = x["start"] + head
+        return F.struct(start.alias("start"), (start + F.char_length(core)).alias("end"), core.alias("value"), _word(x["before"]).alias("pattern"))
 
     return F.transform(hits, item)
 
 
 def scan(documents: DataFrame) -> DataFrame:
-    """``document`` (its key), ``base`` (fixed matches) and ``tokens`` (number tokens, ``known`` if a fixed match touches them)."""
-    found = documents.select(document_key().alias("document"), fixed_matches(F.col("text")).alias("base"), number_tokens(F.col("text")).alias("tokens"))
-    touches = lambda t: F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    known = F.transform("tokens", lambda t: F.struct(t["start"], t["end"], t["value"], t["pattern"], touches(t).alias("known")))
-    return found.select("document", "base", known.alias("tokens"))
+    """``document`` (its key), ``base`` (fixed matches) and ``tokens``: all fixed matches (``known``) and the number tokens that none touches."""
+    found = documents.select(document_key().alias("document"), fixed_matches(F.col("text")).alias("fixed"), number_tokens(F.col("text")).alias("numbers"))
+    touched = lambda t: F.exists("fixed", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+    token = lambda t, known: F.struct(t["start"], t["end"], t["value"], t["pattern"], F.lit(known).alias("known"))
+    tokens = F.concat(F.transform("fixed", lambda t: token(t, True)), F.transform(F.filter("numbers", lambda t: ~touched(t)), lambda t: token(t, False)))
+    return found.select("document", F.transform("fixed", lambda b: F.struct(b["start"], b["rank"], b["end"])).alias("base"), tokens.alias("tokens"))
 
 
 def confident_patterns(tokens: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_instances: int = MIN_INSTANCES) -> DataFrame:

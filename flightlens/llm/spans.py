@@ -24,28 +24,33 @@ def document_key() -> Column:
 def located(text: Column, pattern: str, hint: str | None = None) -> Column:
     """Array of (start, end, value, before): every leftmost non-overlapping match of ``pattern``.
 
-    Places count code points from 0, the end is exclusive, and ``before`` holds up to 40 characters between the
-    previous match and this one. ``hint`` is a plain string every match contains; texts without it are not searched.
+    Places count code points from 0, the end is exclusive, and ``before`` holds the last 40 characters before the match,
+    an earlier match among them. ``hint`` is a plain string every match contains; texts without it are not searched.
     A null text has no matches.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
+    def last(text: Column, more: Column) -> Column:
+        return F.substring(F.concat(text, F.substring(more, -40, 40)), -40, 40)
+
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.char_length(pair["gap"])
         end = begin + F.char_length(pair["hit"])
-        item = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("value"), F.substring(pair["gap"], -40, 40).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], item).alias("out"))
+        before = last(state["tail"], pair["gap"])
+        item = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), last(before, pair["hit"]).alias("tail"), F.array_append(state["out"], item).alias("out"))
 
     def run(state: Column, pairs: Column) -> Column:
-        matches = F.aggregate(pairs, F.struct(state["at"].alias("at"), none.alias("out")), step)
-        return let(matches, lambda m: F.struct(m["at"].alias("at"), F.array_append(state["runs"], m["out"]).alias("runs")))
+        matches = F.aggregate(pairs, F.struct(state["at"].alias("at"), state["tail"].alias("tail"), none.alias("out")), step)
+        return let(matches, lambda m: F.struct(m["at"].alias("at"), m["tail"].alias("tail"), F.array_append(state["runs"], m["out"]).alias("runs")))
 
     def places(pairs: Column) -> Column:
         # Appending copies an array, so matches are gathered in runs of bounded length, and then the runs.
         firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(RUN))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string,before:string>>>").alias("runs"))
+        runs = F.array().cast("array<array<struct<start:int,end:int,value:string,before:string>>>")
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), runs.alias("runs"))
         return F.aggregate(firsts, start, lambda state, i: run(state, F.slice(pairs, i, RUN)), lambda s: F.flatten(s["runs"]))
 
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("hit")), lambda p: p["hit"].isNotNull())

@@ -180,6 +180,20 @@ def test_personal_data(spark, table):
     assert all(set(r["base"].split(",")) <= {*r["spans"].split(","), ""} for r in rows)
 
 
+def test_words_before_any_kind_of_personal_data_give_identifiers_away(spark):
+    """All addresses and numbers are made up."""
+    known = [f"a1 x2 tel +1 ({100 + i}) 555-7713 and mail: pat{chr(97 + i)}@example.org or card 4111 1111 1111 1111" for i in range(20)]
+    unseen = {
+        "tel (017) 555-7713, now": "(017) 555-7713", "é Tel: 017 555 77 13.": "017 555 77 13", "tel:0175557713": "0175557713", "mail (123456) x": "123456",
+        "tel 87654321 10.0.0.1": "87654321", "rows 017 555 77 13": None, "tel 12 men": None,
+    }
+    docs = spark.createDataFrame(list(enumerate([*known, *unseen])), "doc_id long, text string")
+    found = personal_data.find_personal_data(personal_data.scan(docs).cache()).collect()
+    ids = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["rank"] == 4] for r in found}
+    assert not any(ids[i] for i in range(len(known)))
+    assert {t: next((t[a:b] for a, b in ids[len(known) + i]), None) for i, t in enumerate(unseen)} == unseen
+
+
 def test_packing(table):
     from tokenizers import Tokenizer
 
