@@ -1,6 +1,7 @@
 """Find credentials in texts and tell them from hashes, long words and numbers with a random forest.
 
-Candidates are long runs of token characters. The forest looks at a candidate's length, how often its characters
+Candidates are long runs of token characters, and values of any length that follow a secret's name or stand as the
+password in a URL. The forest looks at a candidate's length, how often its characters
 change kind, how much of it dictionary words cover, whether it looks like part of a path, and the words before it.
 It learns from findings whose label is beyond doubt (see ``label_clear_cases``) or from labels that the caller has.
 """
@@ -15,9 +16,20 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.spans import document_key, located
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
-SECRET_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)"
-ASSIGNED = SECRET_WORDS + r"[A-Za-z_-]{0,12}[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}[\"']?$"
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+SECRET_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth(?!ors?(?![a-z])))"
+NAMED = SECRET_WORDS + r"[A-Za-z0-9_-]{0,12}\\?[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}(?:(?:bearer|basic|token)\x20{1,3})?"
+QUOTE = r"(?:\\?[\"'])?"
+IN_URL = r"://[^\s/:@\"'<>]*+:"
+# What ends a value without quotes: the next setting in a list, or closing signs before a space.
+STOP = r"[&;,]\s?[A-Za-z_][\w\x20.-]{0,40}[=:]|[.,;:)\]}>]++(?:[\s\"']|\z)"
+VALUE = (
+    r"(?:\\\"(?=\s*[^\s\"\\])[^\"\\\r\n]++(?=\\\")|\"(?=\s*[^\s\"])(?:[^\"\\\r\n]|\\.)++(?=\")|'(?=\s*[^\s'])(?:[^'\\\r\n]|\\.)++(?=')"
+    rf"|[\"']?(?![A-Za-z][A-Za-z0-9+.-]*+://)(?:(?!{STOP})[^\s\"'])++)"
+)
+LABEL = rf"(?:[A-Za-z0-9+/_-]*?{NAMED}{QUOTE}|{IN_URL})"
+CANDIDATE = rf"(?:(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]*?(?:{NAMED}){VALUE}|{IN_URL}[^\s/\"'<>]+(?=@)|{RUN})"
+ASSIGNED = rf"(?:{NAMED}{QUOTE}|{IN_URL})$"
 HARMLESS_WORDS = r"(?i)(?:commit|sha-?\d*|md5|checksum|digest|hash|uuid|etag|revision|isbn|doi|example)\W{0,4}$"
 # Common word parts; text made of them is prose or an identifier, not a credential.
 DICTIONARY = (
@@ -36,7 +48,11 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     ``document`` is the ``document_key``; places are code points. A null or empty text has no candidates.
     """
     found = documents.select(document_key().alias("document"), F.explode(located(F.col("text"), CANDIDATE)).alias("hit"))
-    return found.select("document", "hit.*")
+    label = F.regexp_extract("hit.value", rf"\A{LABEL}", 0)
+    value = F.substr("hit.value", F.char_length(label) + 1)
+    before = F.concat("hit.before", F.substring(label, -80, 80))
+    places = found.select("document", (F.col("hit.start") + F.char_length(label)).alias("start"), "hit.end", value.alias("value"), before.alias("before"))
+    return places.where("value != ''")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
@@ -57,18 +73,30 @@ def with_features(candidates: DataFrame) -> DataFrame:
     })
 
 
-def label_clear_cases(featured: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
-    """At most ``rows`` featured candidates with a certain ``label``, spread over all texts by hash.
+def clear_label() -> Column:
+    """The certain label of a featured candidate, null if in doubt.
 
-    1: a mixed value assigned to a name such as ``token``. 0: plain words, numbers, and values named as a hash.
+    1: a mixed value assigned to a name such as ``token``. 0: numbers, values named as a hash, and plain words, unless
+    they are assigned in quotes or by ``=`` and so may be passwords.
     """
     mixed = (F.col("digits") > 0.05) & (F.col("digits") < 0.95) & (F.col("covered") < 0.3)
-    label = (
+    prose = F.regexp_like("before", F.lit(r":\s+$")) & F.regexp_like("value", F.lit(r"\A\p{L}\p{Ll}*\z"))
+    return (
         F.when((F.col("assigned") == 1) & mixed, 1.0)
-        .when((F.col("harmless") == 1) | (F.col("digits") == 0) | (F.col("digits") == 1), 0.0)
+        .when((F.col("harmless") == 1) | (F.col("digits") == 1) | ((F.col("digits") == 0) & ((F.col("assigned") == 0) | prose)), 0.0)
     )
-    clear = featured.withColumn("label", label).where("label is not null")
-    return clear.orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows)
+
+
+def label_clear_cases(featured: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """At most ``rows`` featured candidates with a certain ``label``, spread over all texts by hash.
+
+    Each secret is there a second time, cut to the length of a password, so that the forest does not learn that secrets are long.
+    """
+    clear = featured.withColumn("label", clear_label()).where("label is not null")
+    sample = clear.orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows)
+    length = (F.pmod(F.xxhash64("value"), F.lit(9)) + 6).cast("int")
+    short = with_features(sample.where("label = 1").withColumn("value", F.substring(F.col("value"), F.lit(1), length)))
+    return sample.unionByName(short)
 
 
 def train(labelled: DataFrame, seed: int = 7) -> PipelineModel | None:
@@ -86,16 +114,18 @@ def train(labelled: DataFrame, seed: int = 7) -> PipelineModel | None:
 def find_secrets(candidates: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The candidates with a boolean ``secret``.
 
-    ``labelled`` holds featured findings with a ``label``; by default the clear cases among the candidates. Without
-    labels of both kinds nothing can be learnt, and a candidate is a secret if it is assigned to a secret's name.
+    ``labelled`` holds featured findings with a ``label``. By default the clear cases among the candidates keep their label
+    and teach the forest, which decides the others. Without labels of both kinds nothing can be learnt, and a candidate in
+    doubt is a secret if it is assigned to a secret's name.
     """
     featured = with_features(candidates)
     model = train(labelled if labelled is not None else label_clear_cases(featured))
     if model is None:
-        scored = featured.withColumn("secret", (F.col("assigned") == 1) & (F.col("digits") > 0))
+        scored = featured.withColumn("guess", F.col("assigned") == 1)
     else:
-        scored = model.transform(featured).withColumn("secret", F.col("prediction") == 1)
-    return scored.select(*candidates.columns, "secret")
+        scored = model.transform(featured).withColumn("guess", F.col("prediction") == 1)
+    secret = F.col("guess") if labelled is not None else F.coalesce(clear_label() == 1, "guess")
+    return scored.select(*candidates.columns, secret.alias("secret"))
 
 
 def secrets_by_document(documents: DataFrame, scored: DataFrame) -> DataFrame:

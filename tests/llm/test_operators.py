@@ -109,6 +109,21 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert secrets.redact(docs, scored).columns == docs.columns
 
 
+@pytest.mark.parametrize("examples", [0, 30])
+def test_short_secrets_and_those_with_other_signs(spark, examples):
+    """The credentials are made up."""
+    texts = {
+        'é password = "Summer2024!" x': 'é password = "[SECRET]" x', "postgres://user:S3cret@host/db": "postgres://user:[SECRET]@host/db",
+        "pwd: hunter2, then": "pwd: [SECRET], then", "a?token=ab1&user=tom": "a?token=[SECRET]&user=tom", "passwd = 'let me in!'": "passwd = '[SECRET]'",
+        'my_long_service_access_token: "k.1"': 'my_long_service_access_token: "[SECRET]"', 'token = "" and': 'token = "" and',
+        "the secret: nobody knew": "the secret: nobody knew", "Author: Smith2": "Author: Smith2", "http://host:80/a@b": "http://host:80/a@b",
+    }
+    known = [f'token = "{k}"' for k in KEYS[:examples]] + [f"fixed in commit {k} today" for k in KEYS[:examples]]
+    docs = spark.createDataFrame(list(enumerate([*texts, *known])), "doc_id int, text string")
+    redacted = {r["doc_id"]: r["text"] for r in secrets.redact(docs, secrets.find_secrets(secrets.find_candidates(docs))).collect()}
+    assert {t: redacted[i] for i, t in enumerate(texts)} == texts
+
+
 def test_secrets_without_examples(no_documents, edges):
     for docs in (no_documents, edges):
         rows = secrets.secrets_by_document(docs, secrets.find_secrets(secrets.find_candidates(docs))).collect()
