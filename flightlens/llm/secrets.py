@@ -88,12 +88,14 @@ def clear_label() -> Column:
 
 
 def label_clear_cases(featured: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
-    """At most ``rows`` featured candidates with a certain ``label``, spread over all texts by hash.
+    """Distinct featured candidates with a certain ``label``, at most ``rows`` / 2 of each, spread over all texts by hash.
 
-    Each secret is there a second time, cut to the length of a password, so that the forest does not learn that secrets are long.
+    So neither rare secrets nor one candidate's copies leave the forest without examples. Each secret is there a second
+    time, cut to the length of a password, so that the forest does not learn that secrets are long.
     """
-    clear = featured.withColumn("label", clear_label()).where("label is not null")
-    sample = clear.orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows)
+    clear = featured.withColumn("label", clear_label()).where("label is not null").dropDuplicates(["value", "before"])
+    some = lambda label: clear.where(F.col("label") == label).orderBy(F.xxhash64("value", "before"), "value", "before").limit(rows // 2)
+    sample = some(0).unionByName(some(1))
     length = (F.pmod(F.xxhash64("value"), F.lit(9)) + 6).cast("int")
     short = with_features(sample.where("label = 1").withColumn("value", F.substring(F.col("value"), F.lit(1), length)))
     return sample.unionByName(short)

@@ -124,6 +124,14 @@ def test_short_secrets_and_those_with_other_signs(spark, examples):
     assert {t: redacted[i] for i, t in enumerate(texts)} == texts
 
 
+def test_rare_secrets_are_among_the_examples(spark):
+    texts = [f"fixed in commit {k} today" for k in KEYS] + [f"see sha1 {KEYS[0]}"] * 200 + [f"token: {KEYS[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labelled = secrets.label_clear_cases(secrets.with_features(secrets.find_candidates(docs)), 10).collect()
+    assert Counter(r["label"] for r in labelled if len(r["value"]) > 16) == {0.0: 5, 1.0: 1}
+    assert len({(r["value"], r["before"]) for r in labelled}) == len(labelled)
+
+
 def test_secrets_without_examples(no_documents, edges):
     for docs in (no_documents, edges):
         rows = secrets.secrets_by_document(docs, secrets.find_secrets(secrets.find_candidates(docs))).collect()
