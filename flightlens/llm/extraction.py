@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>", re.DOTALL)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"\s(?:hidden|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 UNREAD = set("script style template noscript iframe svg math object canvas select textarea title head form button dialog".split())
 RAW = set("script style textarea title noscript iframe template".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,6 +34,9 @@ NOISE = re.compile(
     r"|share|sharing|social|related|recommend(?:ed|ations)?|sidebar|side|widget|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|comments?|commentlist"
     r"|disqus|repl(?:y|ies)|respond|discussion|login|signup|pagination|pager|toolbar|copyright|legal|disclaimer)(?:$|[\s_-])", re.IGNORECASE)
 BODY = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
+# Names of a wrapper around the whole layout, such as "site-content has-sidebar", and the parts of a layout they mention.
+WRAPPER = re.compile(r"(?:^|[\s_-])(?:has|with|no|content|main|layout|wrap(?:per)?)(?:$|[\s_-])", re.IGNORECASE)
+LAYOUT_PARTS = re.compile(r"\b(?:[a-z]+[_-])?(?:sidebar|side|menu|nav(?:bar|igation)?|header|masthead|footer|banner|breadcrumbs?|toolbar)\b", re.IGNORECASE)
 NOISE_WEIGHT, BODY_WEIGHT, LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -12.0, 2.0, -5.0, 0.02, 0.1
 NEXT_TO, SAME_PARENT = 0.5, 1.0
 
@@ -53,13 +57,41 @@ class Element:
     number: int
     evidence: float
     unread: bool
+    noise: float = 0.0  # the part of the evidence that comes from noisy class names
+    layout: float = 0.0  # the part of that noise that comes from wrappers of the whole layout
 
 
-def _evidence(name: str, attributes: str, inside: float) -> float:
+def _hidden(attributes: str) -> bool:
+    lower = attributes.lower()
+    if "hidden" not in lower and "none" not in lower:
+        return False
+    values = {name: value.strip("\"' ") for name, value in ATTRIBUTE.findall(lower)}
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(NOT_SHOWN.search(values.get("style", "")))
+
+
+def _names(attributes: str) -> str:
+    return " ".join(x.strip("\"'") for x in NAMES.findall(attributes)) if "=" in attributes else ""
+
+
+def _open(name: str, number: int, attributes: str, holder: Element) -> Element:
+    """The element inside ``holder``. A main element is free of the noise of classes around it, an article of that of layout wrappers."""
+    forgiven = {"main": holder.noise, "article": holder.layout}.get(name, 0.0)
+    inside = holder.evidence - forgiven
+    named = _names(attributes)
+    weight = _evidence(name, named, inside)
+    noise, layout = holder.noise - forgiven, 0.0 if forgiven else holder.layout
+    if named and name not in ("body", "html", "article", "main") and NOISE.search(named):
+        noise += NOISE_WEIGHT
+        if WRAPPER.search(named) and not NOISE.search(LAYOUT_PARTS.sub(" ", named)):
+            layout += NOISE_WEIGHT
+    unread = holder.unread or name in UNREAD or _hidden(attributes)
+    return Element(name, number, inside + weight, unread, noise, layout)
+
+
+def _evidence(name: str, named: str, inside: float) -> float:
     weight = ELEMENT_WEIGHTS.get(name, 0.0)
     if name == "header" and inside > 0:
         weight = 0.0  # an article's own header holds its headline
-    named = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)) if "=" in attributes else ""
     if named and NOISE.search(named) and name not in ("body", "html", "article", "main"):
         weight += NOISE_WEIGHT
     elif named and BODY.search(named):
@@ -121,9 +153,7 @@ def blocks_of(page: str) -> list[Block]:
         if name in VOID:
             continue
         elements += 1
-        holder = stack[-1]
-        unread = holder.unread or name in UNREAD or bool(HIDDEN.search(tag[3]))
-        stack.append(Element(name, elements, holder.evidence + _evidence(name, tag[3], holder.evidence), unread))
+        stack.append(_open(name, elements, tag[3], stack[-1]))
         links += name == "a"
         opened[name] += 1
         if name in RAW:

@@ -24,6 +24,20 @@ def test_page_text():
     assert [extraction.main_text(x) for x in (None, "", "<p></p>", "a &lt; b", "<a \"" * 9999)][:4] == ["", "", "", "a < b"]
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = ['title="A hidden gem"', 'class="lead hidden-print"', 'data-note="display:none"', 'aria-hidden="false"']
+    unseen = ["hidden", 'id=x hidden=""', 'aria-hidden="true"', 'style="color:red; display: none"']
+    assert [extraction.main_text(f"<article><p {a}>Some words</p></article>") for a in shown + unseen] == ["Some words"] * 4 + [""] * 4
+
+
+def test_layout_classes_do_not_outweigh_the_article():
+    article, side = "<p>The first words of a story.</p><p>Short.</p>", '<div class="sidebar"><article>Another story</article></div>'
+    for name, classes in product(("article", "main"), ("site-content has-sidebar", "wrapper no-sidebar", "layout with-nav")):
+        page = f'<body><div class="{classes}"><{name}>{article}</{name}>{side}</div></body>'
+        assert extraction.main_text(page) == "The first words of a story.\nShort."
+    assert extraction.main_text(f'<div class="related-content comments"><article>{article}</article></div>') == ""
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "x"), (2, "u", PAGE, "x")], "page_id long, url string, html string, text string")
     rows = extraction.extract_pages(pages).collect()
