@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import decontamination, extraction, near_duplicates, packing, personal_data, quality, repeated_spans, secrets, shards
+from flightlens.llm import (
+    alignment, collocations, decontamination, extraction, near_duplicates, packing, personal_data, quality, repeated_spans, secrets, shards, word_pieces,
+)
 from flightlens.llm.components import stored
 from flightlens.sources.tables import read_table
 
@@ -69,3 +71,24 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
     return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
                         F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"), personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, matched: numbers of groups and links, and a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = alignment.align(read_table(spark, tables_dir, "documents"), *[os.path.join(folder, f) for f in (alignment.BYTE_TOKENS, alignment.PIECE_TOKENS)])
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                       F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def word_pieces_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens of the lower-case word vocabulary: their number, and digests of the ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], word_pieces.TOKENIZER)
+    rows = word_pieces.decode(word_pieces.encode(read_table(spark, tables_dir, "documents"), path), path)
+    return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
