@@ -186,7 +186,7 @@ def phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
     words = stored(_numbered_words(totals.where(F.col("f") >= least)), "word-ids")
     frequent = entries.join(words, ["lang", "word"]).select(F.col("block").alias("owner"), "place", "id")
     chunks = blocks.select("block", "numbers").groupBy("block").cogroup(frequent.groupBy("owner")).applyInArrow(_chunks, "chunk binary")
-    dictionary = chunks.groupBy("chunk").agg(F.count("*").alias("n"))
+    dictionary = stored(chunks.groupBy("chunk").agg(F.count("*").alias("n")), "chunk-dictionary")
     counts = dictionary.mapInArrow(_phrases, "pair long, third int, n long").groupBy("pair", "third").agg(F.sum("n").alias("a"))
     found = stored(counts.where(F.col("a") >= least), "phrase-counts")
 

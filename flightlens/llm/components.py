@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from flightlens.session import scratch_path
 
 
+# Shuffle files of a finished write are of no more use; by default they stay until the session's garbage is collected.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The frame written to the shared working folder and read back: later steps neither repeat it nor lose it."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

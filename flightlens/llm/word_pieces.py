@@ -28,7 +28,8 @@ WORD_END, END_MARK = "</w>", "\n"  # no token holds a newline
 # Stretches of these letters and signs are split here, faster than by the vocabulary's own rules and alike.
 COMMON = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 COMMON_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^0-9a-zà-öø-ÿß]+")
-CACHED, CACHED_LENGTH = 400_000, 64
+CACHED, CACHED_LENGTH = 300_000, 64
+PART_ROWS = 500
 SLICE_TOKENS = 1 << 20
 NEVER = sys.maxsize
 
@@ -154,17 +155,24 @@ def decode_ids(ids: np.ndarray, path: str) -> bytes:
     return b"".join(out)[:-1]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that only a little of the output is in memory."""
+    for batch in batches:
+        for first in range(0, len(batch), PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     encode = encoder(path).encode
-    for batch in batches:
-        ids = [encode(text) if text else b"" for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    for part in _parts(batches):
+        ids = [encode(text) if text else b"" for text in part["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [decode_ids(np.frombuffer(ids or b"", "<u4").astype(np.int64), path) for ids in batch["ids"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
+    for part in _parts(batches):
+        texts = [decode_ids(np.frombuffer(ids or b"", "<u4").astype(np.int64), path) for ids in part["ids"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
