@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ BLOCK_BYTES = 1 << 22
 STRIDE = 64
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
-BLOCKS = ALIGNED + ", block long, places binary, times binary, pairs array<long>, holders array<int>"
-COUNTED = ALIGNED + ", n_best long, count_sum long"
+COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
+# One row per block: lists with an entry for each text, the texts' links packed, and the block's own list of pairs.
+BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
+          "held array<long>, links binary, pairs array<long>, holders array<int>")
 
 
 class Tokenizers:
@@ -51,13 +53,14 @@ class Tokenizers:
         # An id with the sign after it: "," within a group, "|" between its two sides, ";" between groups.
         self.written = [f"{i}{sign}" for sign in ",|" for i in range(size)] + [f"{i}{sign}" for sign in ",;" for i in range(len(pieces))]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a space and the text by both; none if either does not spell exactly that."""
+        none = np.zeros(0, np.int32)
         if not text:
-            return [], []
+            return none, none
         a, b, body = self.a.encode_ordinary(" " + text), self.b.encode(text), b" " + text.encode()
         same = b"".join(map(self.a_bytes.__getitem__, a)) == body and b"".join(map(self.b_bytes.__getitem__, b)) == body
-        return (a, b) if same else ([], [])
+        return (np.array(a, np.int32), np.array(b, np.int32)) if same else (none, none)
 
 
 @lru_cache(1)
@@ -99,97 +102,103 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def _aligned(ids: list, texts: list, block: int, both: Tokenizers) -> pa.RecordBatch:
-    """One block: a row per text, the first with the block's distinct pairs."""
-    encoded = [both.encode(text) for text in texts]
-    a, b = (np.fromiter((i for row in encoded for i in row[side]), np.int64) for side in (0, 1))
+def _aligned(ids: list, encoded: list, block: int, both: Tokenizers, digest: bool) -> pa.RecordBatch:
+    """The row of one block."""
     n_a, n_b = (np.array([len(row[side]) for row in encoded], np.int64) for side in (0, 1))
+    a, b = (np.concatenate([row[side] for row in encoded]).astype(np.int64) for side in (0, 1))
     cut_a, cut_b = common_places(np.cumsum(both.a_length[a]), np.cumsum(both.b_length[b]))
     size_a, size_b = np.diff(cut_a + 1, prepend=0), np.diff(cut_b + 1, prepend=0)  # tokens of each group
 
     # Every text ends a group, so the groups of a text are those that end within its tokens.
     until = np.searchsorted(cut_a, np.cumsum(n_a) - 1, side="right")
     n_groups = np.diff(until, prepend=0)
-    text_of_group = np.repeat(np.arange(len(texts)), n_groups)
-    n_links = np.bincount(text_of_group, size_a * size_b, len(texts)).astype(np.int64)
+    text_of_group = np.repeat(np.arange(len(ids)), n_groups)
+    n_links = np.bincount(text_of_group, size_a * size_b, len(ids)).astype(np.int64)
 
     # Each token of A is linked with the whole range of B tokens in its group.
     partners = np.repeat(size_b, size_a)
     links = np.repeat(a, partners) << 32 | b[_ranges(np.repeat(cut_b + 1 - size_b, size_a), partners)]
     pairs, place = np.unique(links, return_inverse=True)
-    held, times = np.unique(np.repeat(text_of_group, size_a * size_b) * max(1, len(pairs)) + place, return_counts=True)
-    text_of_held, place = np.divmod(held, max(1, len(pairs)))
-    holders = np.bincount(place, minlength=len(pairs))
-    edges = np.searchsorted(text_of_held, np.arange(len(texts) + 1))
+    del links
+    place += np.repeat(text_of_group, size_a * size_b) * len(pairs)
+    held, times = np.unique(place, return_counts=True)
+    n_held = np.bincount(held // max(1, len(pairs)), minlength=len(ids))
+    holders = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
+    packed = zstandard.compress(np.concatenate([np.diff(held, prepend=0), times]).astype("<i4").tobytes(), 1)
 
     # Write the ids in the order A side, B side, group by group.
     half = len(both.a_bytes)
-    last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    last_a[cut_a], last_b[cut_b] = half, len(both.b_bytes)
-    order = np.zeros(len(a) + len(b), np.int64)
-    order[np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)] = a + last_a
-    order[np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)] = 2 * half + b + last_b
-    signs, bounds = order.tolist(), np.cumsum([0, *(n_a + n_b)])
-    groups = ["".join(map(both.written.__getitem__, signs[i:j]))[:-1] for i, j in zip(bounds, bounds[1:], strict=False)]
-
-    packed = lambda values: [values[i:j].astype("<i4").tobytes() for i, j in zip(edges, edges[1:], strict=False)]
-    once = lambda values: [values, *[None] * (len(texts) - 1)]
-    columns = [
-        pa.array(ids, pa.int64()), *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array(groups, pa.string()),
-        pa.array([block] * len(texts), pa.int64()), pa.array(packed(place), pa.binary()), pa.array(packed(times), pa.binary()),
-        pa.array(once(pairs), pa.list_(pa.int64())), pa.array(once(holders.astype(np.int32)), pa.list_(pa.int32())),
-    ]
-    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in BLOCKS.split(", ")])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
+    order = np.zeros(len(a) + len(b), np.int32)
+    order[np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)] = a
+    order[np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)] = b + 2 * half
+    order[np.cumsum(size_a + size_b) - size_b - 1] += half
+    order[np.cumsum(size_a + size_b) - 1] += len(both.b_bytes)
+    groups = []
+    for last, n in zip(np.cumsum(n_a + n_b), n_a + n_b, strict=True):
+        text = "".join(map(both.written.__getitem__, order[last - n : last].tolist()))[:-1]
+        groups.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
+
+    row = [block, ids, n_a, n_b, n_groups, n_links, groups, n_held, packed, pairs, holders]
+    longs = pa.list_(pa.int64())
+    types = [pa.int64(), *[longs] * 5, pa.list_(pa.string()), longs, pa.binary(), longs, pa.list_(pa.int32())]
+    names = [c.split()[0] for c in BLOCKS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str, digest: bool) -> Iterator[pa.RecordBatch]:
     both, block = tokenizers(a_path, b_path), TaskContext.get().partitionId() << 32
+    ids, encoded, size = [], [], 0
     for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            ids.append(doc)
-            texts.append(text)
+        for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            text = text.as_py()
+            ids.append(doc.as_py())
+            encoded.append(both.encode(text))
             size += len(text or "")
             if size >= BLOCK_BYTES:
-                yield _aligned(ids, texts, block, both)
-                ids, texts, size, block = [], [], 0, block + 1
-        if ids:
-            yield _aligned(ids, texts, block, both)
-            block += 1
+                yield _aligned(ids, encoded, block, both, digest)
+                ids, encoded, size, block = [], [], 0, block + 1
+    if ids:
+        yield _aligned(ids, encoded, block, both, digest)
 
 
-def _counted(rows: pa.Table, totals: pa.Table) -> pa.Table:
-    """One block's rows with the totals of the pairs that they link."""
+def _counted(block: pa.Table, totals: pa.Table) -> pa.Table:
+    """One block's texts with the totals of the pairs that they link."""
     place = totals["place"].to_numpy()
     count, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
     count[place], best[place] = totals["count"].to_numpy(), totals["best"].to_numpy()
+    block = block.combine_chunks()
+    step, times = np.frombuffer(zstandard.decompress(block["links"][0].as_py()), "<i4").astype(np.int64).reshape(2, -1)
+    held = np.cumsum(step)
+    at = held % max(1, len(place))
+    text = np.repeat(np.arange(len(block["held"][0])), block["held"][0].values.to_numpy())
     sums = []
-    for places, times in zip(rows["places"].to_pylist(), rows["times"].to_pylist(), strict=True):
-        at, n = np.frombuffer(places, "<i4"), np.frombuffer(times, "<i4").astype(np.int64)
-        sums.append((int(best[at] @ n), int(count[at] @ n)))
-    out = rows.select([c.split()[0] for c in ALIGNED.split(", ")])
-    return out.append_column("n_best", pa.array([s[0] for s in sums], pa.int64())).append_column("count_sum", pa.array([s[1] for s in sums], pa.int64()))
+    for table in (best, count):
+        total = np.zeros(len(block["held"][0]), np.int64)
+        np.add.at(total, text, table[at] * times)
+        sums.append(pa.array(total))
+    names = [c.split()[0] for c in COUNTED.split(", ")]
+    return pa.table([*(block[name][0].values for name in names[:-2]), *sums], names)
 
 
-def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def align(documents: DataFrame, a_path: str, b_path: str, digest: bool = False) -> DataFrame:
     """How the tokens of two tokenizers match in every document (integer doc_id, text).
 
     Columns: doc_id, the numbers of tokens ``n_a`` and ``n_b``, of groups and of links (pairs of tokens in one group);
     ``groups`` as ``a1,a2|b1;a3|b2``; ``n_best``, the links whose pair of ids is held by as many documents as any pair of
-    that A id; ``count_sum``, the documents that hold each link's pair, added up over the links.
+    that A id; ``count_sum``, the documents that hold each link's pair, added up over the links. With ``digest`` the groups
+    are replaced by their SHA-256 where there are any; written out they take several times the room of the texts.
 
     ``a_path`` is a byte-level BPE tokenizer's JSON file and ``b_path`` a SentencePiece model, on every machine. A text that
     is null or empty, or that a tokenizer changes, has no tokens. Repeated rows count as documents of their own; rows
     without an id are aligned too. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = stored(texts.mapInArrow(lambda b: _blocks(b, a_path, b_path), BLOCKS), "aligned")
-    entries = blocks.where("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "entry"))
+    blocks = stored(texts.mapInArrow(lambda b: _blocks(b, a_path, b_path, digest), BLOCKS), "aligned")
+    entries = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "entry"))
     entries = entries.select("block", "place", "entry.pairs", "entry.holders")
     counts = stored(entries.groupBy("pairs").agg(F.sum("holders").alias("count")), "pair-counts")
     a_id = F.shiftright("pairs", 32).alias("a")
     highest = counts.groupBy(a_id).agg(F.max("count").alias("highest"))  # a row for each token of one vocabulary at most
     counts = counts.withColumn("a", a_id).join(F.broadcast(highest), "a").selectExpr("pairs", "count", "int(count = highest) AS best")
     totals = entries.join(counts, "pairs").select(F.col("block").alias("owner"), "place", "count", "best")
-    rows = blocks.drop("pairs", "holders")
-    return rows.groupBy("block").cogroup(totals.groupBy("owner")).applyInArrow(_counted, COUNTED)
+    return blocks.drop("pairs", "holders").groupBy("block").cogroup(totals.groupBy("owner")).applyInArrow(_counted, COUNTED)

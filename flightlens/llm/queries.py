@@ -76,9 +76,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens by two tokenizers, matched: numbers of groups and links, and a digest of the groups."""
     folder = os.environ["TOKENIZER_DIR"]
-    rows = alignment.align(read_table(spark, tables_dir, "documents"), *[os.path.join(folder, f) for f in (alignment.BYTE_TOKENS, alignment.PIECE_TOKENS)])
-    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                       F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    paths = [os.path.join(folder, name) for name in (alignment.BYTE_TOKENS, alignment.PIECE_TOKENS)]
+    rows = alignment.align(read_table(spark, tables_dir, "documents"), *paths, digest=True)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def word_pieces_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
