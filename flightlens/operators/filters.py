@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from flightlens.functions.timeofday import half_day
 
 
-def for_years(flights: DataFrame, years: Iterable[int] = (2008,)) -> DataFrame:
+def for_years(flights: DataFrame, years: Iterable[int] = (2008,), year_column: str | None = None) -> DataFrame:
     """Flights whose flight_date falls in one of the calendar ``years``.
 
     The test is a date range per year rather than ``year(flight_date)``, so it
-    reaches the Parquet scan as a pushed filter and can skip row groups; on a
-    table partitioned by ``year`` use ``where(col("year").isin(...))`` instead
-    to prune whole partitions.
+    reaches the Parquet scan as a pushed filter and can skip row groups. On a
+    table partitioned by the flight's year, as the ingest jobs write it, name
+    that column in ``year_column``: folders of other years are then not read.
     """
     cond = F.lit(False)
-    for y in sorted({int(y) for y in years}):
+    years = sorted({int(y) for y in years})
+    if year_column:
+        flights = flights.where(F.col(year_column).isin(years))
+    for y in years:
         cond = cond | F.col("flight_date").between(F.lit(f"{y:04d}-01-01").cast("date"), F.lit(f"{y:04d}-12-31").cast("date"))
     return flights.where(cond)
 

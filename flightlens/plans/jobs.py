@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from flightlens.operators.ranking import lowest_k
 from flightlens.plans import analytics
 from flightlens.sinks.delimited import read_delimited, write_delimited
+from flightlens.sinks.folders import require_new
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightlens.session import build_session, checkpoint_root, scratch_path
 from flightlens.sources.flight_lines import _FIELD_SQL, parse_flight_fields, pick_flight_fields
@@ -31,7 +33,9 @@ from flightlens.sources.text import read_plain_lines, read_text_lines
 
 
 def _flights(lines: DataFrame, *columns: str) -> DataFrame:
-    """The flights with the named columns parsed, all by default; the others are null."""
+    """The flights with the named columns parsed, all by default; the others are null. Parsed flights are taken as they are."""
+    if "value" not in lines.columns:
+        return lines
     picked = pick_flight_fields(lines, list(columns or FLIGHT_COLUMNS))
     absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA if f.name not in picked.columns]
     return picked.select("*", *absent)
@@ -113,14 +117,41 @@ def rank_saved_origin_carrier_means(spark: SparkSession, saved: str, k: int = an
     return lowest_k(means, ["origin"], "avg_delay", "carrier", k)
 
 
+# --- all questions from one parse -----------------------------------------------------------
+
+ANSWER_COLUMNS = ["airport", "movements", "flight_date", "origin", "dest", "half_day", "carrier", "flight_num", "dep_time",
+                  "arr_delay", "avg_delay", "rank"]
+
+
+def run_all_questions(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
+    """Answer every question of ``JOBS`` into its own folder ``output``/<question>, as its own job would.
+
+    The lines are read and parsed once, into a working table. Returns all answers as one table: the question's name and
+    the columns of ``ANSWER_COLUMNS``, null where a question has none of them.
+    """
+    spark = lines.sparkSession
+    require_new(spark, *[f"{output}/{name}" for name in JOBS])
+    staged = scratch_path(spark, "parsed-flights")
+    _flights(lines).write.parquet(staged)
+    flights = spark.read.parquet(staged)
+    answers = [run(flights, f"{output}/{name}", keep_result).withColumn("question", F.lit(name)) for name, run in JOBS.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers).select("question", *ANSWER_COLUMNS)
+
+
 # --- ingest: typed table partitioned by year, and quarantine -------------------------------
 
+INGESTED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", LongType()), *FLIGHT_SCHEMA.fields, StructField("year", IntegerType())]
+)
+
+
 def run_ingest(lines: DataFrame, output: str, quarantine: str | None, strict: bool = False) -> None:
     """Write clean flights partitioned by year to ``output`` and flagged lines to ``quarantine``.
 
     The lines are parsed once, into a working table. With ``strict`` a flagged line stops the job before anything is
     written to ``output``, so the same command works again once the input is mended.
     """
+    require_new(lines.sparkSession, output, *([quarantine] if quarantine else []))
     staged = scratch_path(lines.sparkSession, "parsed-lines")
     parse_flight_fields(lines, "value", keep=["file_name", "line_no", "value"]).write.parquet(staged)
     parsed = lines.sparkSession.read.parquet(staged)
@@ -148,7 +179,7 @@ JOBS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
 def main(argv: list[str] | None = None) -> None:
     """``python -m flightlens.plans.jobs JOB INPUT... --output OUT [--quarantine Q] [--strict]``."""
     parser = argparse.ArgumentParser(description="Flight punctuality batch jobs over raw text files.")
-    parser.add_argument("job", choices=[*JOBS, "ingest"])
+    parser.add_argument("job", choices=[*JOBS, "all_questions", "ingest"])
     parser.add_argument("input", nargs="+", help="text files or folders of flight lines")
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine", help="folder for flagged lines (ingest)")
@@ -160,6 +191,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.strict and not args.quarantine:
             parser.error("ingest needs --quarantine unless --strict")
         run_ingest(read_text_lines(spark, args.input), args.output, args.quarantine, args.strict)
+    elif args.job == "all_questions":
+        run_all_questions(read_plain_lines(spark, args.input), args.output)
     else:
         JOBS[args.job](read_plain_lines(spark, args.input), args.output)
 
@@ -190,3 +223,13 @@ INGEST_FLIGHT_LINES_SQL = (
 
 # Saving and reading the means back loses no bits, so the ranking equals the direct one.
 RANK_SAVED_ORIGIN_CARRIER_MEANS_SQL = analytics.TOP_CARRIERS_BY_ORIGIN_SQL
+
+ANSWER_ALL_QUESTIONS_SQL = _over_parsed_lines(f"SELECT question, {', '.join(ANSWER_COLUMNS)} FROM (" + " UNION ALL BY NAME ".join(
+    [f"SELECT '{name}' AS question, * FROM ({sql}) {name}" for name, sql in {
+        "best_flights_by_half_day": analytics.BEST_FLIGHTS_BY_HALF_DAY_SQL,
+        "airport_traffic": analytics.AIRPORT_TRAFFIC_SQL,
+        "carrier_arrival_delay": analytics.CARRIER_ARRIVAL_DELAY_SQL,
+        "top_carriers_by_origin": analytics.TOP_CARRIERS_BY_ORIGIN_SQL,
+        "top_destinations_by_origin": analytics.TOP_DESTINATIONS_BY_ORIGIN_SQL,
+        "top_carriers_by_route": analytics.TOP_CARRIERS_BY_ROUTE_SQL,
+    }.items()]) + ") answers")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.filters import endpoints, for_years, with_half_day
 from flightlens.operators.ranking import KEEP
-from flightlens.plans import analytics, itineraries, jobs, serving
+from flightlens.plans import analytics, itineraries, jobs, line_numbers, merge, serving
+from flightlens.sinks.folders import read_written
 from flightlens.sources import flight_lines as lines_src
 from flightlens.sources import messages as messages_src
 from flightlens.sources import serving_lines
@@ -26,7 +27,7 @@ from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 from flightlens.sources.text import read_text_lines
-from flightlens.streaming import cumulative, micro_batch
+from flightlens.streaming import cumulative, landing, micro_batch
 from flightlens.streaming import sink as stream_sink
 
 
@@ -176,7 +177,28 @@ def ingest_flight_lines(spark: SparkSession, tables_dir: str, strict: bool = Fal
     """Ingest the lines, then return the typed table as written."""
     out = scratch_path(spark, "ingest")
     jobs.run_ingest(_lines(spark, tables_dir), f"{out}/flights", f"{out}/quarantine", strict)
-    return spark.read.parquet(f"{out}/flights")
+    return read_written(spark, f"{out}/flights", jobs.INGESTED_SCHEMA)
+
+
+def answer_all_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six answers from one parse, each saved in its own folder; returned as one table."""
+    return jobs.run_all_questions(_lines(spark, tables_dir), scratch_path(spark, "all_questions"), True)
+
+
+def merge_flight_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the flights of the text lines and of the messages; return the merged table as written."""
+    out = scratch_path(spark, "merged")
+    merge.run_merge(_lines(spark, tables_dir), read_table(spark, tables_dir, "flight_messages"), f"{out}/flights", f"{out}/quarantine")
+    return read_written(spark, f"{out}/flights", merge.MERGED_SCHEMA)
+
+
+def flight_lines_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the lines as text files and number them again from these; print how many differ from the table."""
+    lines, folder = _lines(spark, tables_dir), scratch_path(spark, "text_files")
+    line_numbers.write_text_files(lines, folder)
+    found = line_numbers.numbered_again(lines, folder)
+    print(f"lines that differ from the table: {line_numbers.differences(lines, found).count()}")
+    return found
 
 
 def rank_saved_origin_carrier_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,11 +249,13 @@ def two_leg_itineraries_from_store(spark: SparkSession, tables_dir: str) -> Data
 # the message schema, every message already present, no rate limit and a fresh
 # checkpoint, so each run replays the topics in one micro-batch.
 
+def _messages(spark: SparkSession, tables_dir: str, years) -> DataFrame:
+    path = f"{tables_dir}/{{flight_messages.parquet}}"  # the braces let a file or a folder match
+    return messages_src.read_flight_stream(spark, "parquet", years, path=path)
+
+
 def _message_stream(spark: SparkSession, tables_dir: str, years) -> DataFrame:
-    stream = messages_src.read_flight_stream(
-        spark, "parquet", years, path=f"{tables_dir}/{{flight_messages.parquet}}"  # the braces let a file or a folder match
-    )
-    return micro_batch.decoded_flights(stream, years)
+    return micro_batch.decoded_flights(_messages(spark, tables_dir, years), years)
 
 
 def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_src.ALL_YEARS) -> DataFrame:
@@ -279,6 +303,21 @@ def stream_best_flights_by_half_day(spark: SparkSession, tables_dir: str) -> Dat
                       years=micro_batch.BEST_FLIGHT_YEARS)
 
 
+def stream_publish_best_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the best flights of the 2008 topic over the serving table; return the table as it then stands."""
+    streamed = _per_batch(spark, tables_dir, "stream_publish_best_flights", analytics.best_flights_with_departure_delay,
+                          years=micro_batch.BEST_FLIGHT_YEARS)
+    return landing.current_table(read_table(spark, tables_dir, "best_flight_store"), streamed)
+
+
+def stream_ingest_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the yearly topics in a table by year and a quarantine; return the table as written."""
+    out = scratch_path(spark, "stream_ingest")
+    handler = landing.land_messages(f"{out}/flights", f"{out}/quarantine")
+    micro_batch.start(_messages(spark, tables_dir, messages_src.ALL_YEARS), handler, f"{out}/checkpoint").awaitTermination()
+    return read_written(spark, f"{out}/flights", landing.LANDED_SCHEMA)
+
+
 def _running(spark, tables_dir, name, aggregate, finish=None, years=messages_src.ALL_YEARS) -> DataFrame:
     root = scratch_path(spark, name)
     state = aggregate(_message_stream(spark, tables_dir, years))

@@ -67,6 +67,14 @@ def quarantine_flight_messages(messages: DataFrame, years: Iterable[int] = ALL_Y
     )
 
 
+def kafka_options(years: Iterable[int] = ALL_YEARS, options: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of the Kafka source: the yearly topics from the earliest offset, unless ``options`` say otherwise."""
+    chosen = dict(options or {})
+    if not {"subscribe", "subscribePattern", "assign"} & chosen.keys():
+        chosen["subscribe"] = ",".join(topics_for(years))
+    return {"startingOffsets": "earliest"} | chosen
+
+
 def read_flight_stream(
     spark: SparkSession,
     source_format: str,
@@ -83,14 +91,11 @@ def read_flight_stream(
     reachable) is read with the message schema and filtered to the topics.
     """
     years = list(years)
-    opts = dict(options or {})
     reader = spark.readStream.format(source_format)
     if source_format == "kafka":
-        opts.setdefault("subscribe", ",".join(topics_for(years)))
-        opts.setdefault("startingOffsets", "earliest")
-        stream = reader.options(**opts).load()
+        stream = reader.options(**kafka_options(years, options)).load()
         return stream.select("key", "value", "topic", "partition", "offset", "timestamp")
-    stream = reader.schema(MESSAGE_SCHEMA).options(**opts).load(path)
+    stream = reader.schema(MESSAGE_SCHEMA).options(**(options or {})).load(path)
     return select_topics(stream, years)
 
 

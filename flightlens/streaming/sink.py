@@ -16,22 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlens.sinks.folders import exists
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder of micro-batch ``batch_id`` under ``root``."""
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def require_own_root(spark: SparkSession, root: str, checkpoint: str) -> None:
     """Raise if ``root`` already holds batches that the run of ``checkpoint`` cannot have written."""
-    if _exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+    if exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
         return
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*")
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
@@ -54,7 +49,7 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, fmt: str =
     A stream that produced no batch gives an empty table with the same columns.
     """
     columns = ["batch_id", *schema.fieldNames()]
-    if not _exists(spark, root):
+    if not exists(spark, root):
         empty = spark.createDataFrame([], schema)
         return empty.select(F.lit(None).cast("bigint").alias("batch_id"), *schema.fieldNames()).select(*columns)
     df = spark.read.format(fmt).load(root)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import threading
+import time
 
 import pytest
 
@@ -91,3 +93,26 @@ def test_messages_in_a_folder_of_parts_are_all_read_and_in_order(spark, small, t
         parts, whole = query(spark, str(tmp_path)).collect(), query(spark, small).collect()
         assert [r[key] for r in parts] == pytest.approx([r[key] for r in whole]) and len(whole) > 5
         assert [r[key] for r in whole] == sorted((r[key] for r in whole), reverse=key == "movements")
+
+
+def test_interval_keeps_the_stream_running_for_later_messages(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    lines = GOLDEN.splitlines()
+    _send(spark, feed, lines[:4], 0)
+    command = ["airport_traffic", "--output", out, "--format", "parquet", "--path", feed, "--preview", "0", "--interval", "1"]
+    job = threading.Thread(target=cli.main, args=[command])
+    job.start()
+
+    def wait_for(batch):
+        until = time.monotonic() + 60
+        while not os.path.exists(f"{out}/batch_id={batch}/_SUCCESS"):
+            assert job.is_alive() and time.monotonic() < until
+            time.sleep(0.2)
+
+    wait_for(0)
+    _send(spark, feed, lines[4:], 4)
+    wait_for(1)
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert not job.is_alive() and spark.read.parquet(out).groupBy().sum("movements").first()[0] == 2 * len(lines)

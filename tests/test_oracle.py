@@ -12,11 +12,14 @@ from flightlens.operators import filters as op
 from flightlens.plans import analytics as a
 from flightlens.plans import itineraries as it
 from flightlens.plans import jobs as jb
+from flightlens.plans import line_numbers as ln
+from flightlens.plans import merge as mg
 from flightlens.plans import serving as sv
 from flightlens.sources import flight_lines as fl
 from flightlens.sources import messages as fm
 from flightlens.sources import serving_lines as sl
 from flightlens.streaming import cumulative as cu
+from flightlens.streaming import landing as ld
 from flightlens.streaming import micro_batch as mb
 from tests.helpers import frame_rows, spark_rows
 
@@ -70,6 +73,11 @@ CASES = {
     "cumulative_top_carriers_by_route": (q.cumulative_top_carriers_by_route, cu.CUMULATIVE_TOP_CARRIERS_BY_ROUTE_SQL),
     "cumulative_best_flights_by_half_day": (
         q.cumulative_best_flights_by_half_day, cu.CUMULATIVE_BEST_FLIGHTS_BY_HALF_DAY_SQL),
+    "stream_publish_best_flights": (q.stream_publish_best_flights, ld.STREAM_PUBLISH_BEST_FLIGHTS_SQL),
+    "stream_ingest_flight_messages": (q.stream_ingest_flight_messages, ld.STREAM_INGEST_FLIGHT_MESSAGES_SQL),
+    "merge_flight_sources_job": (q.merge_flight_sources_job, mg.MERGE_FLIGHT_SOURCES_SQL),
+    "answer_all_questions_job": (q.answer_all_questions_job, jb.ANSWER_ALL_QUESTIONS_SQL),
+    "flight_lines_line_numbers": (q.flight_lines_line_numbers, ln.FLIGHT_LINES_LINE_NUMBERS_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
