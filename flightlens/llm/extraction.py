@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,10 +23,12 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-UNREAD = set("script style template noscript iframe svg math object canvas select textarea title head form button dialog".split())
+UNREAD = set("script style template noscript iframe svg object canvas select textarea title head form button dialog annotation annotation-xml".split())
 RAW = set("script style textarea title noscript iframe template".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
+# Formulas stand in the sentence; their annotations repeat them in another notation.
+INLINE |= set("math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd mpadded mphantom menclose semantics annotation annotation-xml".split())
 CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 # Evidence of an enclosing element or class name, in units of cost; positive speaks for content.
 ELEMENT_WEIGHTS = {"article": 6.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "header": -8.0, "menu": -12.0}
@@ -37,7 +40,16 @@ BODY = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|te
 # Names of a wrapper around the whole layout, such as "site-content has-sidebar", and the parts of a layout they mention.
 WRAPPER = re.compile(r"(?:^|[\s_-])(?:has|with|no|content|main|layout|wrap(?:per)?)(?:$|[\s_-])", re.IGNORECASE)
 LAYOUT_PARTS = re.compile(r"\b(?:[a-z]+[_-])?(?:sidebar|side|menu|nav(?:bar|igation)?|header|masthead|footer|banner|breadcrumbs?|toolbar)\b", re.IGNORECASE)
-NOISE_WEIGHT, BODY_WEIGHT, LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -12.0, 2.0, -5.0, 0.02, 0.1
+# What a page's furniture is called besides the words of NOISE. An article's section with any other word in its name, such as
+# "side-effects" or "legal-news", is named after its subject, and the name is weak evidence.
+FURNITURE = re.compile(
+    r"[0-9]+|site|page|post|entry|article|story|blog|box|block|list|item|bar|area|section|container|wrap(?:per)?|inner|outer|row|col|panel|slot|unit|zone|card|top|bottom"
+    r"|left|right|middle|main|content|text|body|links?|icons?|buttons?|btns?|posts|articles|stories|news|more|read|form|thread|global|local|primary|secondary|user|us|me|by|in|is|has|js|google", re.IGNORECASE)
+PART = re.compile(r"[^\s_-]+")
+# A form around any of these is the page's frame rather than something to fill in.
+FRAMED = re.compile(r"<(?:article|main|nav|footer)[\s/>]", re.IGNORECASE)
+FORM_END = re.compile(r"</form[\s>]", re.IGNORECASE)
+WEAK_NOISE_WEIGHT, NOISE_WEIGHT, BODY_WEIGHT, LINK_WEIGHT, LENGTH_WEIGHT, BIAS = -2.0, -12.0, 2.0, -5.0, 0.02, 0.1
 NEXT_TO, SAME_PARENT = 0.5, 1.0
 
 
@@ -59,6 +71,7 @@ class Element:
     unread: bool
     noise: float = 0.0  # the part of the evidence that comes from noisy class names
     layout: float = 0.0  # the part of that noise that comes from wrappers of the whole layout
+    article: bool = False  # whether it is an article or main element or lies in one
 
 
 def _hidden(attributes: str) -> bool:
@@ -73,27 +86,37 @@ def _names(attributes: str) -> str:
     return " ".join(x.strip("\"'") for x in NAMES.findall(attributes)) if "=" in attributes else ""
 
 
+def _noise(name: str, named: str, article: bool) -> float:
+    """What noisy class names say against an element; articles, main elements and the page itself are named in many ways."""
+    if not named or name in ("body", "html", "article", "main") or not NOISE.search(named):
+        return 0.0
+    if article and not any(NOISE.search(token) and all(NOISE.fullmatch(p) or FURNITURE.fullmatch(p) for p in PART.findall(token)) for token in named.split()):
+        return WEAK_NOISE_WEIGHT
+    return NOISE_WEIGHT
+
+
 def _open(name: str, number: int, attributes: str, holder: Element) -> Element:
     """The element inside ``holder``. A main element is free of the noise of classes around it, an article of that of layout wrappers."""
     forgiven = {"main": holder.noise, "article": holder.layout}.get(name, 0.0)
     inside = holder.evidence - forgiven
     named = _names(attributes)
-    weight = _evidence(name, named, inside)
+    against = _noise(name, named, holder.article)
+    weight = _evidence(name, named, inside, against)
     noise, layout = holder.noise - forgiven, 0.0 if forgiven else holder.layout
-    if named and name not in ("body", "html", "article", "main") and NOISE.search(named):
-        noise += NOISE_WEIGHT
+    if against:
+        noise += against
         if WRAPPER.search(named) and not NOISE.search(LAYOUT_PARTS.sub(" ", named)):
-            layout += NOISE_WEIGHT
+            layout += against
     unread = holder.unread or name in UNREAD or _hidden(attributes)
-    return Element(name, number, inside + weight, unread, noise, layout)
+    return Element(name, number, inside + weight, unread, noise, layout, holder.article or name in ("article", "main"))
 
 
-def _evidence(name: str, named: str, inside: float) -> float:
+def _evidence(name: str, named: str, inside: float, against: float) -> float:
     weight = ELEMENT_WEIGHTS.get(name, 0.0)
     if name == "header" and inside > 0:
         weight = 0.0  # an article's own header holds its headline
-    if named and NOISE.search(named) and name not in ("body", "html", "article", "main"):
-        weight += NOISE_WEIGHT
+    if against:
+        weight += against
     elif named and BODY.search(named):
         weight += BODY_WEIGHT
     return weight
@@ -106,6 +129,13 @@ def blocks_of(page: str) -> list[Block]:
     text: list[str] = []
     linked, links, elements, at, end = 0, 0, 0, 0, len(page)
     opened: Counter[str] = Counter()
+    frames = [m.start() for m in FRAMED.finditer(page)]
+    form_ends = [m.start() for m in FORM_END.finditer(page)]
+
+    def frames_page(form: int) -> bool:
+        """Whether the form that starts there holds a part of the page's frame."""
+        first, last = bisect(frames, form), bisect(form_ends, form)
+        return first < len(frames) and (last == len(form_ends) or frames[first] < form_ends[last])
 
     def flush() -> None:
         nonlocal linked
@@ -137,7 +167,13 @@ def blocks_of(page: str) -> list[Block]:
         if not tag[2]:
             continue
         name = tag[2].lower()
-        if name not in INLINE:
+        drawing = opened["svg"] > opened["foreignobject"]
+        if drawing and name in CLOSES_PARAGRAPH and not tag[1]:  # no drawing holds these, so its end is missing
+            close(innermost("svg"))
+            drawing = False
+        if drawing and tag[3].endswith("/"):
+            continue
+        if name not in INLINE and not drawing:
             flush()
         elif name == "br":
             text.append(" ")
@@ -150,7 +186,7 @@ def blocks_of(page: str) -> list[Block]:
                 close(depth)
         elif name in ("li", "dt", "dd", "tr", "td", "th", "option") and stack[-1].name == name:
             close(len(stack) - 1)
-        if name in VOID:
+        if name in VOID or name == "form" and frames_page(tag.start()):
             continue
         elements += 1
         stack.append(_open(name, elements, tag[3], stack[-1]))

@@ -38,6 +38,25 @@ def test_layout_classes_do_not_outweigh_the_article():
     assert extraction.main_text(f'<div class="related-content comments"><article>{article}</article></div>') == ""
 
 
+def test_the_whole_article_is_kept():
+    """Pages as frameworks and editors write them; all texts are made up."""
+    article = "<article><h1>A day out</h1><p>The first words of a story.</p>{}<p>The last words.</p></article>"
+    around = lambda *lines: "\n".join(["A day out", "The first words of a story.", *lines, "The last words."])
+    for form in ("<form action=/x id=aspnetForm>", "<FORM>"):
+        assert extraction.main_text(f"<body>{form}<nav>Home</nav>{article.format('')}</form><footer>Legal</footer>") == around()
+    for named in ('id="side-effects-list"', 'id="social-history"', 'class="legal-news-of-1990"', 'class="comments-on-the-law"'):
+        assert extraction.main_text(article.format(f"<section {named}><p>Part two.</p></section>")) == around("Part two.")
+    for named in ('class="social-links"', 'class="ad-slot-3"', 'id="comments"', 'class="related-posts"', 'class="newsletter-box wide"'):
+        assert extraction.main_text(article.format(f"<section {named}><p>Part two.</p></section>")) == around()
+    drawings = ["<svg><style/><title/><path d='M0 0'/></svg>", "<svg viewBox='0 0 1 1'><g><circle r=1></circle><title>icon</title></g></svg>"]
+    for drawing in drawings:
+        assert extraction.main_text(article.format(f"<p>One {drawing}two.</p>")) == around("One two.")
+    assert extraction.main_text(article.format("<svg><g>")) == around()
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E = m</annotation></semantics></math>"
+    assert extraction.main_text(article.format(f"<p>So {formula} holds.</p>")) == around("So E=m holds.")
+    assert extraction.main_text(article.format("<form><label>Mail</label><input name=m></form>")) == around()
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", PAGE, "x"), (2, "u", PAGE, "x")], "page_id long, url string, html string, text string")
     rows = extraction.extract_pages(pages).collect()
