@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,25 +35,26 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(path: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE vocabulary in a tokenizer's JSON file; text that looks like a special token is text.
+    """An encoder for a byte-level BPE vocabulary in a tokenizer's JSON file.
 
-    Ids count up in the order of the merges, so they serve as merge ranks.
+    Its ``encode_ordinary`` takes the string of a special token for text, ``encode`` with ``allowed_special="all"`` for the
+    token. Ids count up in the order of the merges, so they serve as merge ranks.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, nth long"
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode = load_encoder(path).encode_ordinary
+    encode = partial(load_encoder(path).encode, allowed_special="all")
     task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
     names = [c.split()[0] for c in PIECES.split(", ")]
     for batch in batches:
@@ -170,7 +172,8 @@ def plan(histogram: Mapping[int, int], capacity: int = CAPACITY, small: int = SM
 def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of every document: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    A document (integer doc_id, text) is its token ids and an end mark; a null text is only the end mark. Documents
+    A document (integer doc_id, text) is its token ids and an end mark; a null text is only the end mark, and the string of
+    a special token in a text is that token. Documents
     longer than ``capacity`` are cut into full pieces behind a first piece with the rest. Repeated rows are packed
     each. ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file on every machine. Other columns are ignored.
     """

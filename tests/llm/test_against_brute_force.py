@@ -194,12 +194,13 @@ def test_words_before_any_kind_of_personal_data_give_identifiers_away(spark):
     assert {t: next((t[a:b] for a, b in ids[len(known) + i]), None) for i, t in enumerate(unseen)} == unseen
 
 
-def test_packing(table):
+def test_packing(spark, table):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = spark.createDataFrame([(20_000_001, "<|endoftext|>"), (20_000_002, "a <|endoftext|><|endoftext|> b<|endoftext")], "doc_id long, text string")
+    table = table.select("doc_id", "text").union(special)
     want, sequences, total = {}, defaultdict(list), 0
     for k, text in texts_of(table).items():
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
