@@ -1,9 +1,10 @@
 """Find credentials in texts and tell them from hashes, long words and numbers with a random forest.
 
 Candidates are long runs of token characters, and values of any length that follow a secret's name or stand as the
-password in a URL. The forest looks at a candidate's length, how often its characters
-change kind, how much of it dictionary words cover, whether it looks like part of a path, and the words before it.
-It learns from findings whose label is beyond doubt (see ``label_clear_cases``) or from labels that the caller has.
+password in a URL. The forest looks at a candidate's length, how often its characters change kind and how many of its
+letter pairs are common in words, how much of it dictionary words cover, whether it looks like part of a path, and the
+words before it. It decides every candidate. It learns from a few built examples of every kind and, besides, from findings
+whose label is beyond doubt (see ``label_clear_cases``) or from labels that the caller has.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.spans import document_key, located
@@ -37,7 +38,20 @@ DICTIONARY = (
     "que les des est ent eau eur los las cion con por para una der die und sch ein ung lich keit "
     "test name file path user data value index list page http www html main code line time"
 ).split()
-FEATURES = ["length", "changes", "digits", "capitals", "covered", "slashes", "assigned", "harmless"]
+# Letter pairs that are common in words of several European languages.
+PAIRS = "th he in er an re on at en nd ti es or te ed is it al ar st to nt ng se ha as ou io le ve co me de ri ro ic ne ea ra ce li ch ll be ma si om ur".split()
+FEATURES = ["length", "changes", "pairs", "digits", "capitals", "letters", "covered", "slashes", "assigned", "colon", "harmless"]
+# Built examples: what stands before a value, and values of which all combinations are secrets or are not. None is real.
+ASSIGNMENTS = ['password = "', "passwd = '", "pwd: ", "user_token=", 'my_api_key: "', "secret: ", "auth_token = ", "://user:", "access-key => '", 'bearer_secret": "']
+QUOTED = [a for a in ASSIGNMENTS if a[-1] in "\"'="] + ["://tom:"]
+EXAMPLES = [
+    (ASSIGNMENTS, ["Winter1999?", "letmein7", "zq9", "p.4", "T0psecret", "x1y2z3", "9fK2-pQ7_vB4xZ1mN8cR", "5d41402abc4b2a76b9719d911017c592"], 1.0),
+    (QUOTED, ["open the door!", "correct horse", "swordfish", "Qwertz", "a b?"], 1.0),
+    (["the secret: ", "Password: ", "a token: ", "auth: "], ["everyone", "required", "nothing", "Somebody", "see", "of", "forgotten", "why"], 0.0),
+    (["fixed in commit ", "see sha1 ", "md5: ", "checksum ", "uuid=", "hash "], ["5d41402abc4b2a76b9719d911017c592", "aab3238922bcc25a6f606eb525ffdc56a1b2c3d4", "0cc175b9c0f1b6a831c3"], 0.0),
+    (["the ", "of a ", ", ", "at "], ["internationalization", "counterrevolutionaries", "1234567890123456", "98765432109876543210", "path/to/some/file/name", "first-second-third-word", "read_file_from_index"], 0.0),
+]
+EXAMPLE_WEIGHT = 20.0
 LABELLED_ROWS = 4000
 REPLACEMENT = "[SECRET]"
 
@@ -66,7 +80,8 @@ def with_features(candidates: DataFrame) -> DataFrame:
         return F.regexp_like(text, F.lit(pattern)).cast("double")
 
     return candidates.withColumns({
-        "length": length, "changes": kinds / length, "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
+        "pairs": F.regexp_count(F.lower(value), F.lit(f"(?={'|'.join(PAIRS)})")) / length, "letters": flag(value, r"\A\p{L}\p{Ll}*\z"),
+        "colon": flag(before, r":\s+$"), "length": length, "changes": kinds / length, "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length, "covered": 1 - F.char_length(bare) / length,
         "slashes": F.regexp_count(value, F.lit("[/_-]")) / length, "assigned": flag(before, ASSIGNED),
         "harmless": flag(before, HARMLESS_WORDS),
@@ -101,13 +116,19 @@ def label_clear_cases(featured: DataFrame, rows: int = LABELLED_ROWS) -> DataFra
     return sample.unionByName(short)
 
 
-def train(labelled: DataFrame, seed: int = 7) -> PipelineModel | None:
-    """Fit the forest on featured rows with a 0/1 ``label``; None unless both labels occur."""
-    labelled = labelled.select(*FEATURES, "label").cache()
+def built_examples(spark: SparkSession) -> DataFrame:
+    """The built examples as featured rows with a label, so that the forest knows both kinds whatever the texts hold."""
+    rows = [(before, value, label) for befores, values, label in EXAMPLES for before in befores for value in values]
+    return with_features(spark.createDataFrame(rows, "before string, value string, label double"))
+
+
+def train(labelled: DataFrame, seed: int = 7) -> PipelineModel:
+    """Fit the forest on featured rows with a 0/1 ``label`` and on the built examples."""
+    known = labelled.select(*FEATURES, "label", F.lit(1.0).alias("weight"))
+    built = built_examples(labelled.sparkSession).select(*FEATURES, "label", F.lit(EXAMPLE_WEIGHT).alias("weight"))
+    labelled = known.union(built).cache()
     try:
-        if labelled.select("label").distinct().count() < 2:
-            return None
-        forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, seed=seed)
+        forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=20, maxDepth=8, seed=seed)
         return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
     finally:
         labelled.unpersist()
@@ -116,18 +137,11 @@ def train(labelled: DataFrame, seed: int = 7) -> PipelineModel | None:
 def find_secrets(candidates: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The candidates with a boolean ``secret``.
 
-    ``labelled`` holds featured findings with a ``label``. By default the clear cases among the candidates keep their label
-    and teach the forest, which decides the others. Without labels of both kinds nothing can be learnt, and a candidate in
-    doubt is a secret if it is assigned to a secret's name.
+    ``labelled`` holds featured findings with a ``label``; by default the clear cases among the candidates teach the forest.
     """
     featured = with_features(candidates)
     model = train(labelled if labelled is not None else label_clear_cases(featured))
-    if model is None:
-        scored = featured.withColumn("guess", F.col("assigned") == 1)
-    else:
-        scored = model.transform(featured).withColumn("guess", F.col("prediction") == 1)
-    secret = F.col("guess") if labelled is not None else F.coalesce(clear_label() == 1, "guess")
-    return scored.select(*candidates.columns, secret.alias("secret"))
+    return model.transform(featured).select(*candidates.columns, (F.col("prediction") == 1).alias("secret"))
 
 
 def secrets_by_document(documents: DataFrame, scored: DataFrame) -> DataFrame:

@@ -157,6 +157,21 @@ def test_short_secrets_and_those_with_other_signs(spark, examples):
     assert {t: redacted[i] for i, t in enumerate(texts)} == texts
 
 
+def test_the_forest_on_findings_that_it_has_not_seen(spark):
+    """Precision and recall on built findings; names, values and surroundings differ from the forest's own examples."""
+    rng = random.Random(11)
+    word = lambda n, letters="abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789": "".join(rng.choice(letters) for _ in range(n))
+    secret = [f'{name}{word(n)}' for name in ('db_password="', "credential: ", "client_secret=", 'github-token: "', "ftp://anna:") for n in (7, 12, 20, 40)]
+    secret = [s + ("@host" if "://" in s else '"' if '"' in s else "") for s in secret]
+    harmless = [f"{name} {word(40, '0123456789abcdef')}" for name in ("reverted commit", "the sha256", "a digest", "etag:", "revision")] * 2
+    harmless += ["a secret: anybody", "this password: optional", "docs/guides/getting/started", "some-very-long-compound-word", "31415926535897932384", "Donaudampfschifffahrtsgesellschaft"] * 2
+    docs = spark.createDataFrame(list(enumerate(secret + harmless)), "doc_id int, text string")
+    rows = secrets.secrets_by_document(docs, secrets.find_secrets(secrets.find_candidates(docs))).collect()
+    found = {r["doc_id"] for r in rows if r["n_secrets"]}
+    right = len([i for i in found if i < len(secret)])
+    assert right >= 0.9 * len(secret) and right >= 0.9 * len(found), sorted(found)
+
+
 def test_rare_secrets_are_among_the_examples(spark):
     texts = [f"fixed in commit {k} today" for k in KEYS] + [f"see sha1 {KEYS[0]}"] * 200 + [f"token: {KEYS[1]}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
