@@ -66,9 +66,8 @@ def measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """The same counts as unevaluated expressions, so that a rule computes only what it needs."""
-    tokens = words(text)
+def text_measures(text: Column, tokens: Column) -> dict[str, Column]:
+    """The same counts, of a text and its words, as unevaluated expressions, so that a rule computes only what it needs."""
     return {
         "n_words": F.size(tokens), "word_chars": F.char_length(F.array_join(tokens, "")), "n_symbols": symbols(text),
         "n_dup_lines": repeated_lines(text), "n_lines": F.regexp_count(F.coalesce(text, F.lit("")), F.lit("\n")) + 1,
@@ -89,9 +88,13 @@ RULES = BASE_RULES | {
 
 
 def rule_order(documents: DataFrame, rules: Mapping = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on the first ``sample_rows`` rows, the cheapest way to a rejection first."""
-    sample = documents.select("text").limit(sample_rows).cache()
-    measured = text_measures(F.col("text"))
+    """Rule names by rejections per second on ``sample_rows`` rows, the cheapest way to a rejection first.
+
+    The rows come from as few partitions as hold them, through the driver, so the sample does not grow with the table.
+    """
+    rows = documents.select(F.col("text").cast("string").alias("text")).take(sample_rows)
+    sample = documents.sparkSession.createDataFrame(rows, "text string").withColumn("tokens", words(F.col("text"))).cache()
+    measured = text_measures(F.col("text"), F.col("tokens"))
 
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -135,4 +138,5 @@ def judge(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
 def keep_good(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``documents`` that no rule rejects, with all their columns."""
     order = rule_order(documents, sample_rows=sample_rows)
-    return documents.where(~rejected(text_measures(F.col("text")), order))
+    text = F.col("text")
+    return documents.where(let(words(text), lambda tokens: ~rejected(text_measures(text, tokens), order)))
