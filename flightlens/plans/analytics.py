@@ -23,6 +23,16 @@ from flightlens.operators.ranking import COLLAPSE, best_row, lowest_k, top_n
 
 TOP_K = 10
 
+# The flight columns that each question reads; lines and messages need no other field parsed.
+READS = {
+    "airport_traffic": ["origin", "dest"],
+    "carrier_arrival_delay": ["carrier", "arr_delay"],
+    "top_carriers_by_origin": ["origin", "carrier", "dep_delay"],
+    "top_destinations_by_origin": ["origin", "dest", "dep_delay"],
+    "top_carriers_by_route": ["origin", "dest", "carrier", "arr_delay"],
+    "best_flights_by_half_day": ["flight_date", "origin", "dest", "carrier", "flight_num", "dep_time", "dep_delay", "arr_delay"],
+}
+
 
 # --- traffic and carrier means ------------------------------------------------------------
 

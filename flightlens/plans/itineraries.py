@@ -1,11 +1,11 @@
 """Two-leg itineraries: a morning flight X->Y, then an afternoon flight Y->Z days later.
 
-Legs pair on the connecting airport and the second leg's date, an equi-join
-on (via, date) planned as a shuffle join. The output is every pair, so its
+Legs pair on the connecting airport and the second leg's date. All legs are
+dealt by that key once, and both sides of the join read the same shuffle, so
+the flights are read and ranked a single time. The output is every pair, so its
 size is the product of the legs meeting at each (airport, date); a hub
 airport makes large but bounded groups (at most one leg per origin on the
-morning side and one per destination on the afternoon side of each day), and
-adaptive execution splits a skewed join partition.
+morning side and one per destination on the afternoon side of each day).
 """
 
 from __future__ import annotations
@@ -25,14 +25,21 @@ def pair_legs(legs: DataFrame, src: str, dst: str, date: str, payload: list[str]
     ``legs`` has a ``half_day`` column. X, Y and Z must be three different
     codes. Payload columns get the prefixes ``first_`` and ``second_``.
     """
-    first = legs.where(F.col("half_day") == "AM").select(
-        F.col(src).alias("origin"), F.col(dst).alias("via"), F.col(date).alias("first_date"),
-        F.date_add(F.col(date), gap_days).alias("second_date"),
+    morning = F.col("half_day") == "AM"
+    leg = F.struct("half_day", F.when(morning, F.col(src)).otherwise(F.col(dst)).alias("end"), *payload)
+    met = legs.where(F.col("half_day").isNotNull()).select(
+        F.when(morning, F.col(dst)).otherwise(F.col(src)).alias("via"),
+        F.when(morning, F.date_add(date, gap_days)).otherwise(F.col(date)).alias("second_date"),
+        leg.alias("leg"),
+    )
+    # Filters do not pass the one-row generator, so both sides of the join have the same plan up to it and share its shuffle.
+    dealt = met.repartition("via", "second_date").select("via", "second_date", F.inline(F.array("leg")))
+    first = dealt.where("half_day = 'AM'").select(
+        F.col("end").alias("origin"), "via", F.date_sub("second_date", gap_days).alias("first_date"), "second_date",
         *[F.col(c).alias(f"first_{c}") for c in payload],
     )
-    second = legs.where(F.col("half_day") == "PM").select(
-        F.col(src).alias("via"), F.col(dst).alias("dest"), F.col(date).alias("second_date"),
-        *[F.col(c).alias(f"second_{c}") for c in payload],
+    second = dealt.where("half_day = 'PM'").select(
+        "via", F.col("end").alias("dest"), "second_date", *[F.col(c).alias(f"second_{c}") for c in payload],
     )
     pairs = first.join(second, ["via", "second_date"]).where(
         (F.col("origin") != F.col("via")) & (F.col("via") != F.col("dest")) & (F.col("origin") != F.col("dest"))

@@ -28,17 +28,15 @@ from flightlens.sinks.delimited import read_delimited, write_delimited
 from flightlens.sinks.folders import require_new
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightlens.session import build_session, checkpoint_root, scratch_path
-from flightlens.sources.flight_lines import _FIELD_SQL, parse_flight_fields, pick_flight_fields
+from flightlens.sources.flight_lines import _FIELD_SQL, flights_with, parse_flight_fields
 from flightlens.sources.text import read_plain_lines, read_text_lines
 
 
-def _flights(lines: DataFrame, *columns: str) -> DataFrame:
-    """The flights with the named columns parsed, all by default; the others are null. Parsed flights are taken as they are."""
+def _flights(lines: DataFrame, question: str | None = None) -> DataFrame:
+    """The flights with the columns that ``question`` reads, all by default; the others are null. Parsed flights are taken as they are."""
     if "value" not in lines.columns:
         return lines
-    picked = pick_flight_fields(lines, list(columns or FLIGHT_COLUMNS))
-    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA if f.name not in picked.columns]
-    return picked.select("*", *absent)
+    return flights_with(lines, analytics.READS[question] if question else FLIGHT_COLUMNS)
 
 
 def _kept(result: DataFrame, keep_result: bool) -> DataFrame:
@@ -52,35 +50,35 @@ def _kept(result: DataFrame, keep_result: bool) -> DataFrame:
 
 def run_airport_traffic(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Movements per airport, written as ``airport<TAB>movements``."""
-    result = _kept(analytics.airport_traffic(_flights(lines, "origin", "dest")), keep_result)
+    result = _kept(analytics.airport_traffic(_flights(lines, "airport_traffic")), keep_result)
     write_delimited(result, output, ["airport", "movements"], sep="\t", order_by=["airport"])
     return result
 
 
 def run_carrier_arrival_delay(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Mean arrival delay per carrier, written as ``carrier<TAB>mean``."""
-    result = _kept(analytics.carrier_arrival_delay(_flights(lines, "carrier", "arr_delay")), keep_result)
+    result = _kept(analytics.carrier_arrival_delay(_flights(lines, "carrier_arrival_delay")), keep_result)
     write_delimited(result, output, ["carrier", "avg_delay"], sep="\t", order_by=["carrier"])
     return result
 
 
 def run_top_carriers_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,carrier,mean``."""
-    result = _kept(analytics.top_carriers_by_origin(_flights(lines, "origin", "carrier", "dep_delay")), keep_result)
+    result = _kept(analytics.top_carriers_by_origin(_flights(lines, "top_carriers_by_origin")), keep_result)
     write_delimited(result, output, ["origin", "carrier", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
 def run_top_destinations_by_origin(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per origin, the ten lowest distinct mean departure delays, as ``origin,dest,mean``."""
-    result = _kept(analytics.top_destinations_by_origin(_flights(lines, "origin", "dest", "dep_delay")), keep_result)
+    result = _kept(analytics.top_destinations_by_origin(_flights(lines, "top_destinations_by_origin")), keep_result)
     write_delimited(result, output, ["origin", "dest", "avg_delay"], order_by=["origin", "rank"])
     return result
 
 
 def run_top_carriers_by_route(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Per route, the ten lowest distinct mean arrival delays, as ``origin,dest,carrier,mean``."""
-    result = _kept(analytics.top_carriers_by_route(_flights(lines, "origin", "dest", "carrier", "arr_delay")), keep_result)
+    result = _kept(analytics.top_carriers_by_route(_flights(lines, "top_carriers_by_route")), keep_result)
     write_delimited(result, output, ["origin", "dest", "carrier", "avg_delay"], order_by=["origin", "dest", "rank"])
     return result
 
@@ -88,7 +86,7 @@ def run_top_carriers_by_route(lines: DataFrame, output: str, keep_result: bool =
 def run_best_flights_by_half_day(lines: DataFrame, output: str, keep_result: bool = False) -> DataFrame:
     """Best morning and afternoon flight per day and route, as
     ``date,origin,dest,carrier,flight,dep_time,arr_delay``, AM before PM."""
-    result = _kept(analytics.best_flights_by_half_day(_flights(lines)), keep_result)
+    result = _kept(analytics.best_flights_by_half_day(_flights(lines, "best_flights_by_half_day")), keep_result)
     write_delimited(
         result,
         output,

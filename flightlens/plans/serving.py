@@ -85,11 +85,11 @@ def load_best_flights(
     )
     write_serving_table(latest_well_formed(parsed), target, store, fmt, options)
     counts = obs.get
-    rejected = parse_best_flight_lines(lines).where(~F.col("well_formed")).join(lines, ["file_name", "line_no"])
+    kept = ["file_name", "line_no", "value"]
     return LoadReport(
         rows_written=int(counts.get("well_formed", 0)),
         rows_rejected=int(counts.get("rejected", 0)),
-        rejected=rejected.select("file_name", "line_no", "value"),
+        rejected=parse_best_flight_lines(lines, kept).where(~F.col("well_formed")).select(*kept),
         target=target,
     )
 

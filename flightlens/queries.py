@@ -254,13 +254,13 @@ def _messages(spark: SparkSession, tables_dir: str, years) -> DataFrame:
     return messages_src.read_flight_stream(spark, "parquet", years, path=path)
 
 
-def _message_stream(spark: SparkSession, tables_dir: str, years) -> DataFrame:
-    return micro_batch.decoded_flights(_messages(spark, tables_dir, years), years)
+def _message_stream(spark: SparkSession, tables_dir: str, years, question: str) -> DataFrame:
+    return micro_batch.decoded_flights(_messages(spark, tables_dir, years), years, question)
 
 
 def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_src.ALL_YEARS) -> DataFrame:
-    root = scratch_path(spark, name)
-    flights = _message_stream(spark, tables_dir, years)
+    root = scratch_path(spark, f"stream_{name}")
+    flights = _message_stream(spark, tables_dir, years, name)
     handler = micro_batch.batch_handler(question, f"{root}/batches", order_by)
     micro_batch.start(flights, handler, f"{root}/checkpoint").awaitTermination()
     schema = question(spark.createDataFrame([], FLIGHT_SCHEMA)).schema
@@ -268,7 +268,7 @@ def _per_batch(spark, tables_dir, name, question, order_by=None, years=messages_
 
 
 def stream_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_airport_traffic", micro_batch.airport_traffic_batch,
+    return _per_batch(spark, tables_dir, "airport_traffic", micro_batch.airport_traffic_batch,
                       micro_batch.airport_traffic_order())
 
 
@@ -281,31 +281,31 @@ def stream_busiest_airports_top10(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_carrier_arrival_delay", micro_batch.carrier_arrival_delay_batch,
+    return _per_batch(spark, tables_dir, "carrier_arrival_delay", micro_batch.carrier_arrival_delay_batch,
                       micro_batch.carrier_arrival_delay_order())
 
 
 def stream_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_top_carriers_by_origin", micro_batch.top_carriers_by_origin_batch)
+    return _per_batch(spark, tables_dir, "top_carriers_by_origin", micro_batch.top_carriers_by_origin_batch)
 
 
 def stream_top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_top_destinations_by_origin",
+    return _per_batch(spark, tables_dir, "top_destinations_by_origin",
                       micro_batch.top_destinations_by_origin_batch)
 
 
 def stream_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_top_carriers_by_route", micro_batch.top_carriers_by_route_batch)
+    return _per_batch(spark, tables_dir, "top_carriers_by_route", micro_batch.top_carriers_by_route_batch)
 
 
 def stream_best_flights_by_half_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_batch(spark, tables_dir, "stream_best_flights_by_half_day", micro_batch.best_flights_by_half_day_batch,
+    return _per_batch(spark, tables_dir, "best_flights_by_half_day", micro_batch.best_flights_by_half_day_batch,
                       years=micro_batch.BEST_FLIGHT_YEARS)
 
 
 def stream_publish_best_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the best flights of the 2008 topic over the serving table; return the table as it then stands."""
-    streamed = _per_batch(spark, tables_dir, "stream_publish_best_flights", analytics.best_flights_with_departure_delay,
+    streamed = _per_batch(spark, tables_dir, "best_flights_by_half_day", analytics.best_flights_with_departure_delay,
                           years=micro_batch.BEST_FLIGHT_YEARS)
     return landing.current_table(read_table(spark, tables_dir, "best_flight_store"), streamed)
 
@@ -319,8 +319,8 @@ def stream_ingest_flight_messages(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _running(spark, tables_dir, name, aggregate, finish=None, years=messages_src.ALL_YEARS) -> DataFrame:
-    root = scratch_path(spark, name)
-    state = aggregate(_message_stream(spark, tables_dir, years))
+    root = scratch_path(spark, f"cumulative_{name}")
+    state = aggregate(_message_stream(spark, tables_dir, years, name))
     finish = finish or (lambda df: df)
     handler = cumulative.snapshot_handler(finish, f"{root}/snapshots")
     micro_batch.start(state, handler, f"{root}/checkpoint", output_mode="complete").awaitTermination()
@@ -329,28 +329,28 @@ def _running(spark, tables_dir, name, aggregate, finish=None, years=messages_src
 
 
 def cumulative_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_airport_traffic", cumulative.running_airport_traffic)
+    return _running(spark, tables_dir, "airport_traffic", cumulative.running_airport_traffic)
 
 
 def cumulative_carrier_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_carrier_arrival_delay", cumulative.running_carrier_arrival_delay)
+    return _running(spark, tables_dir, "carrier_arrival_delay", cumulative.running_carrier_arrival_delay)
 
 
 def cumulative_top_carriers_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_top_carriers_by_origin", cumulative.running_origin_means("carrier"),
+    return _running(spark, tables_dir, "top_carriers_by_origin", cumulative.running_origin_means("carrier"),
                     cumulative.rank_origin_means("carrier"))
 
 
 def cumulative_top_destinations_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_top_destinations_by_origin", cumulative.running_origin_means("dest"),
+    return _running(spark, tables_dir, "top_destinations_by_origin", cumulative.running_origin_means("dest"),
                     cumulative.rank_origin_means("dest"))
 
 
 def cumulative_top_carriers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_top_carriers_by_route", cumulative.running_route_carrier_means,
+    return _running(spark, tables_dir, "top_carriers_by_route", cumulative.running_route_carrier_means,
                     cumulative.rank_route_carrier_means)
 
 
 def cumulative_best_flights_by_half_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _running(spark, tables_dir, "cumulative_best_flights_by_half_day", cumulative.running_best_flights,
+    return _running(spark, tables_dir, "best_flights_by_half_day", cumulative.running_best_flights,
                     cumulative.unpack_best_flights, years=micro_batch.BEST_FLIGHT_YEARS)

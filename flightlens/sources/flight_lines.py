@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import field, parse_date, parse_decimal, parse_int, split_fields
-from flightlens.schema import FLIGHT_COLUMNS
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 # Fewer fields than this leave no airport pair, and the line is short.
 MIN_FIELDS = 5
@@ -36,6 +36,12 @@ def pick_flight_fields(df: DataFrame, columns: list[str], value: str = "value")
     return raw.select(F.inline(F.array(F.struct(*[_TYPED.get(c, lambda x: x)(F.col(c)).alias(c) for c in columns]))))
 
 
+def flights_with(df: DataFrame, columns: list[str], value: str = "value") -> DataFrame:
+    """All nine flight columns of the text column ``value``; those not named are null and cost nothing."""
+    picked = pick_flight_fields(df, columns, value)
+    return picked.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA])
+
+
 def parse_flight_fields(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Parse the text column ``value`` into the nine flight columns plus ``parse_error``.
 

@@ -8,6 +8,8 @@ fields are present and date, deptime and delay parse strictly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from flightlens.functions.parsing import field, parse_date, parse_decimal, parse
 from flightlens.schema import SERVING_COLUMNS
 
 
-
 def _parse_time(text: Column) -> Column:
     """A departure time in digits only; null otherwise."""
     return F.when(~text.rlike("[+-]"), parse_int(text))
@@ -24,25 +25,23 @@ def _parse_time(text: Column) -> Column:
 _TYPED = {"date": parse_date, "deptime": _parse_time, "delay": parse_decimal}
 
 
-def parse_best_flight_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per line of (file_name, line_no, value), with ``well_formed``."""
-    split = lines.select("file_name", "line_no", split_fields(F.col("value")).alias("_fields"))
+def parse_best_flight_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """One typed row per line of (file_name, line_no, value), with ``well_formed``; ``keep`` lists the input columns to carry along."""
+    split = lines.select(*keep, split_fields(F.col("value")).alias("_fields"))
     raw = split.select(
-        "file_name",
-        "line_no",
+        *keep,
         F.size("_fields").alias("_n"),
         *[field(F.col("_fields"), i).alias(name) for i, name in enumerate(SERVING_COLUMNS)],
     )
     typed = raw.select(
-        "file_name",
-        "line_no",
+        *keep,
         "_n",
         *[(_TYPED[c](F.col(c)) if c in _TYPED else F.col(c)).alias(c) for c in SERVING_COLUMNS],
     )
     ok = F.col("_n") >= len(SERVING_COLUMNS)
     for name in _TYPED:
         ok = ok & F.col(name).isNotNull()
-    return typed.select("file_name", "line_no", *SERVING_COLUMNS, ok.alias("well_formed"))
+    return typed.select(*keep, *SERVING_COLUMNS, ok.alias("well_formed"))
 
 
 # The parse restated in plain SQL over a view ``best_flight_lines``, for tests.

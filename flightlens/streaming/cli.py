@@ -70,12 +70,12 @@ def main(argv: list[str] | None = None) -> None:
         if args.job not in RUNNING:
             parser.error(f"--running supports {', '.join(sorted(RUNNING))}")
         aggregate, finish, years = RUNNING[args.job]
-        flights = micro_batch.decoded_flights(read_flight_stream(spark, args.format, years, args.path, options), years)
+        flights = micro_batch.decoded_flights(read_flight_stream(spark, args.format, years, args.path, options), years, args.job)
         handler = cumulative.snapshot_handler(finish or (lambda df: df), args.output)
         query = micro_batch.start(aggregate(flights), handler, checkpoint, trigger, output_mode="complete")
     else:
         question, order, years = PER_BATCH[args.job]
-        flights = micro_batch.decoded_flights(read_flight_stream(spark, args.format, years, args.path, options), years)
+        flights = micro_batch.decoded_flights(read_flight_stream(spark, args.format, years, args.path, options), years, args.job)
         handler = micro_batch.batch_handler(question, args.output, order() if order else None, args.preview)
         query = micro_batch.start(flights, handler, checkpoint, trigger)
     query.awaitTermination()

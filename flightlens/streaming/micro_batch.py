@@ -24,15 +24,21 @@ from flightlens.operators.aggregate import nest
 from flightlens.operators.ranking import best_row
 from flightlens.plans import analytics
 from flightlens.schema import FLIGHT_COLUMNS
-from flightlens.sources.messages import ALL_YEARS, decode_flight_messages, decoded_messages_sql
+from flightlens.sources.flight_lines import flights_with
+from flightlens.sources.messages import ALL_YEARS, decoded_messages_sql, message_text, select_topics
 from flightlens.streaming.sink import preview, write_batch
 
 BatchQuestion = Callable[[DataFrame], DataFrame]
 
 
-def decoded_flights(messages: DataFrame, years: Iterable[int] = ALL_YEARS) -> DataFrame:
-    """Flight columns of the messages of the yearly topics, flagged lines included."""
-    return decode_flight_messages(messages, years).select(*FLIGHT_COLUMNS)
+def decoded_flights(messages: DataFrame, years: Iterable[int] = ALL_YEARS, question: str | None = None) -> DataFrame:
+    """Flight columns of the messages of the yearly topics, flagged lines included.
+
+    A micro-batch is decoded before its question is asked, so the optimizer cannot drop unused fields. Name the question
+    (see ``analytics.READS``) to parse only what it reads; the other columns are then null.
+    """
+    columns = analytics.READS[question] if question else FLIGHT_COLUMNS
+    return flights_with(message_text(select_topics(messages, years)), columns, "line")
 
 
 def batch_handler(

@@ -130,5 +130,5 @@ def test_line_numbers_hold_when_the_split_changes(spark, tmp_path):
 
 
 def test_fields_that_a_job_does_not_need_are_not_parsed(spark, golden_lines):
-    plan = jobs._flights(golden_lines, "origin", "dest")._jdf.queryExecution().optimizedPlan().toString()
+    plan = jobs._flights(golden_lines, "airport_traffic")._jdf.queryExecution().optimizedPlan().toString()
     assert "gettimestamp" not in plan.lower() and "try_cast" not in plan.lower() and " rlike " not in plan.lower()

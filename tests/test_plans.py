@@ -37,6 +37,16 @@ def test_year_filter_reaches_the_scan(spark, small):
     assert "PushedFilters" in plan and "flight_date" in plan.split("PushedFilters")[1][:400]
 
 
+def test_streams_parse_only_the_fields_of_their_question(spark, small):
+    from flightlens.sources.tables import read_table
+    from flightlens.streaming.micro_batch import decoded_flights
+
+    messages = read_table(spark, small, "flight_messages")
+    whole, traffic = _optimized(decoded_flights(messages)).lower(), _optimized(decoded_flights(messages, question="airport_traffic")).lower()
+    for parsing in ("gettimestamp", "rlike("):
+        assert parsing in whole and parsing not in traffic
+
+
 def test_parse_runs_once_before_filters(spark, small):
     from flightlens.plans import analytics, jobs
     from flightlens.sources.tables import read_table
