@@ -1,9 +1,11 @@
 """Personal data in texts: fixed patterns first, then identifiers that the words around them give away.
 
 The fixed patterns find mail and network addresses, payment cards and phone numbers. All these finds seed a bootstrap:
-the word before a find or a number-like token is a pattern, the find or token an instance. Patterns score by how far
+the word before a find or a number-like token is a pattern, the find or token an instance. Only words that mostly stand
+before such instances count: "tel" does, "of" does not, however many numbers follow it. Patterns score by how far
 their instances are known personal data, instances by their best pattern, and so on for a few rounds over the whole
-corpus. Tokens behind a pattern that ends with high confidence are reported too, under the kind ``id``.
+corpus. Tokens behind a pattern that ends with high confidence are reported too, under the kind ``id``, but never
+what a fixed pattern's check has turned down, such as a card number with a wrong check digit.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.components import stored
 from flightlens.llm.spans import SPACE, document_key, located
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -32,6 +35,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
 MIN_INSTANCES = 5
+MIN_LEAD = 0.5  # a pattern stands before a find or number token in at least this share of its occurrences
 
 
 def _digits(value: Column) -> Column:
@@ -64,8 +68,13 @@ def fixed_matches(text: Column) -> Column:
 
 
 def number_tokens(text: Column) -> Column:
-    """Array of (start, end, value, pattern): tokens with at least five digits, in one or more groups, and the word before each."""
-    hits = F.filter(located(text, TOKEN), lambda x: F.char_length(_digits(x["value"])) >= 5)
+    """Array of (start, end, value, pattern): tokens with 5 to 13 digits, in one or more groups, and the word before each.
+
+    Longer numbers are cards or nothing, four numbers with dots are a network address or nothing, and a number with a plus
+    sign is a phone number or nothing; the fixed patterns judge these.
+    """
+    judged = F.lit(r"\A[^A-Za-z0-9+]*+(?:\+|[0-9]++(?:\.[0-9]++){3})")
+    hits = F.filter(located(text, TOKEN), lambda x: F.char_length(_digits(x["value"])).between(5, 13) & ~F.regexp_like(x["value"], judged))
 
     def item(x: Column) -> Column:
         head = F.char_length(F.regexp_extract(x["value"], HEAD, 1))
@@ -85,6 +94,16 @@ def scan(documents: DataFrame) -> DataFrame:
     return found.select("document", F.transform("fixed", lambda b: F.struct(b["start"], b["rank"], b["end"])).alias("base"), tokens.alias("tokens"))
 
 
+def leading_words(tokens: DataFrame, documents: DataFrame, min_lead: float = MIN_LEAD) -> DataFrame:
+    """The patterns of ``tokens`` that stand before a token in at least ``min_lead`` of all their occurrences in ``documents``."""
+    leads = tokens.where("pattern != ''").groupBy("pattern").agg(F.count("*").alias("leads"))
+    written = documents.select(F.explode(F.split(F.lower("text"), f"[{SPACE}]+")).alias("written")).groupBy("written").agg(F.count("*").alias("n"))
+    word = F.regexp_extract("written", r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{N}])?", 0)
+    words = written.select(word.alias("pattern"), "n").groupBy("pattern").agg(F.sum("n").alias("n"))
+    # A word joined to its number, as in tel:0123, is not among the words of the text.
+    return leads.join(words, "pattern", "left").where(F.col("leads") >= min_lead * F.coalesce("n", F.lit(0))).select("pattern")
+
+
 def confident_patterns(tokens: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE, min_instances: int = MIN_INSTANCES) -> DataFrame:
     """Patterns that lead to personal data, from (value, pattern, known) rows of the whole corpus.
 
@@ -101,13 +120,15 @@ def confident_patterns(tokens: DataFrame, rounds: int = ROUNDS, min_confidence:
     return good
 
 
-def find_personal_data(scanned: DataFrame) -> DataFrame:
-    """Per row of ``scan``: doc_id, ``base`` and ``spans``, arrays of (start, rank, end); rank 4 marks found identifiers.
+def find_personal_data(documents: DataFrame) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text): doc_id, ``base`` and ``spans``, arrays of (start, rank, end); rank 4 marks found identifiers.
 
-    A null or empty text has no spans; repeated rows and rows without a doc_id are searched like any other.
-    ``scanned`` is read several times, so pass a stored table.
+    A null or empty text has no spans; repeated rows and rows without a doc_id are searched like any other. Other columns
+    are ignored.
     """
+    scanned = stored(scan(documents), "personal-data")
     tokens = scanned.select("document", F.explode("tokens").alias("t")).select("document", "t.*")
+    tokens = tokens.join(stored(leading_words(tokens, documents), "leading-words"), "pattern", "left_semi")
     new = tokens.where("not known").join(confident_patterns(tokens).select("pattern"), "pattern", "left_semi")
     added = new.groupBy("document").agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")).alias("added"))
     joined = scanned.select("document", "base").join(added, "document", "left")

@@ -67,7 +67,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: counts per kind, a digest of the fixed patterns' spans, and all spans."""
-    found = personal_data.find_personal_data(stored(personal_data.scan(read_table(spark, tables_dir, "documents")), "personal-data"))
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
     count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
     return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
                         F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"), personal_data.span_text(F.col("spans")).alias("spans"))

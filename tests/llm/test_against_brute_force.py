@@ -174,7 +174,7 @@ CONTACTS = [
 def test_personal_data(spark, table):
     extra = spark.createDataFrame([(10_000_000 + i, t) for i, t in enumerate(CONTACTS)], "doc_id long, text string")
     table = table.select("doc_id", "text").union(extra)
-    rows = personal_data.find_personal_data(personal_data.scan(table).cache()).select(
+    rows = personal_data.find_personal_data(table).select(
         "doc_id", personal_data.span_text("base").alias("base"), personal_data.span_text("spans").alias("spans")).collect()
     assert {r["doc_id"]: r["base"] for r in rows} == {k: fixed_spans(t) for k, t in texts_of(table).items()}
     assert all(set(r["base"].split(",")) <= {*r["spans"].split(","), ""} for r in rows)
@@ -188,12 +188,21 @@ def test_words_before_any_kind_of_personal_data_give_identifiers_away(spark):
         "tel 87654321 10.0.0.1": "87654321", "rows 017 555 77 13": None, "tel 12 men": None,
     }
     docs = spark.createDataFrame(list(enumerate([*known, *unseen])), "doc_id long, text string")
-    found = personal_data.find_personal_data(personal_data.scan(docs).cache()).collect()
+    found = personal_data.find_personal_data(docs).collect()
     ids = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"] if s["rank"] == 4] for r in found}
     assert not any(ids[i] for i in range(len(known)))
     assert {t: next((t[a:b] for a, b in ids[len(known) + i]), None) for i, t in enumerate(unseen)} == unseen
 
 
+def test_common_words_and_numbers_that_failed_a_check_give_nothing_away(spark):
+    """All numbers are made up."""
+    known = [f"the card of {4111111111111111 if i % 2 else 5500005555555559} and one of them, a pair of shoes, a cup of tea, tel +1 555 010 {1000 + i}" for i in range(20)]
+    unseen = ["a total of 1234567 rows", "tel 4111111111111112", "tel 300.1.1.1000", "tel +12 34 567", "tel 0175557713"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate([*known, *unseen])), "doc_id long, text string")).collect()
+    added = {r["doc_id"] - len(known): [(s["start"], s["end"]) for s in r["spans"] if s["rank"] == 4] for r in found}
+    assert {i: spans for i, spans in added.items() if spans} == {4: [(4, 14)]}
+
+
 def test_packing(spark, table):
     from tokenizers import Tokenizer
 

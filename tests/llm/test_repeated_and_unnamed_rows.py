@@ -57,6 +57,6 @@ def test_secrets_in_all_rows(rows):
 
 
 def test_personal_data_and_quality_in_all_rows(rows):
-    found = personal_data.find_personal_data(personal_data.scan(rows).cache()).select("doc_id", personal_data.span_text("spans").alias("found"))
+    found = personal_data.find_personal_data(rows).select("doc_id", personal_data.span_text("spans").alias("found"))
     assert Counter(r["found"] for r in found.collect()) == {"email:9:16": 1, "": 7}
     assert Counter(r["doc_id"] for r in quality.keep_good(rows).collect()) == {2: 2, 3: 1}
