@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.filters import endpoints, for_years, with_half_day
 from flightlens.operators.ranking import KEEP
-from flightlens.plans import analytics, itineraries, jobs, line_numbers, merge, serving
+from flightlens.plans import (
+    analytics, connections, itineraries, jobs, line_numbers, merge, network, prediction, repair, serving, store_audit,
+)
 from flightlens.sinks.folders import read_written
 from flightlens.sources import flight_lines as lines_src
 from flightlens.sources import messages as messages_src
@@ -27,7 +29,7 @@ from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 from flightlens.sources.text import read_text_lines
-from flightlens.streaming import cumulative, landing, micro_batch
+from flightlens.streaming import cumulative, feed_report, landing, micro_batch
 from flightlens.streaming import sink as stream_sink
 
 
@@ -180,6 +182,22 @@ def ingest_flight_lines(spark: SparkSession, tables_dir: str, strict: bool = Fal
     return read_written(spark, f"{out}/flights", jobs.INGESTED_SCHEMA)
 
 
+def repair_flight_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the lines, then repair what was rejected; return the flights that the repair added to the typed table."""
+    out = scratch_path(spark, "repair")
+    jobs.run_ingest(_lines(spark, tables_dir), f"{out}/flights", f"{out}/quarantine")
+    repair.run_repair(spark.read.parquet(f"{out}/quarantine"), f"{out}/flights", f"{out}/still_rejected")
+    return read_written(spark, f"{out}/flights", repair.REPAIRED_SCHEMA).where("piece IS NOT NULL")
+
+
+def predict_arrival_delay_job(spark: SparkSession, tables_dir: str, test_year: int = prediction.TEST_YEAR) -> DataFrame:
+    """Train on earlier years, save the model, print its error beside that of the departure delay; return the predictions."""
+    predicted = prediction.predict_arrival_delays(_flights(spark, tables_dir), scratch_path(spark, "arrival_delay_model"), test_year)
+    model_error, plain_error = prediction.prediction_errors(predicted)
+    print(f"root mean squared error in {test_year}, minutes: {model_error}; departure delay as the prediction: {plain_error}")
+    return predicted
+
+
 def answer_all_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six answers from one parse, each saved in its own folder; returned as one table."""
     return jobs.run_all_questions(_lines(spark, tables_dir), scratch_path(spark, "all_questions"), True)
@@ -234,7 +252,11 @@ def refresh_best_flight_store_job(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(target)
 
 
-# --- itineraries -----------------------------------------------------------------------------
+def audit_best_flight_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_audit.audit_best_flight_store(_flights(spark, tables_dir), read_table(spark, tables_dir, "best_flight_store"))
+
+
+# --- itineraries and connections -------------------------------------------------------------
 
 def two_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.two_leg_itineraries(_flights(spark, tables_dir))
@@ -244,6 +266,14 @@ def two_leg_itineraries_from_store(spark: SparkSession, tables_dir: str) -> Data
     return itineraries.two_leg_itineraries_from_store(read_table(spark, tables_dir, "best_flight_store"))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connections.missed_connections(_flights(spark, tables_dir))
+
+
+def fewest_flights_between_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.fewest_flights_between_airports(_flights(spark, tables_dir))
+
+
 # --- stream jobs -----------------------------------------------------------------------------
 # The message table stands in for the broker: it is read as a file stream with
 # the message schema, every message already present, no rate limit and a fresh
@@ -318,6 +348,15 @@ def stream_ingest_flight_messages(spark: SparkSession, tables_dir: str) -> DataF
     return read_written(spark, f"{out}/flights", landing.LANDED_SCHEMA)
 
 
+def stream_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the yearly topics' messages per hour, publishing the whole report after each batch; return the last one."""
+    root = scratch_path(spark, "feed_report")
+    counts = feed_report.hourly_counts(_messages(spark, tables_dir, messages_src.ALL_YEARS))
+    handler = cumulative.snapshot_handler(feed_report.with_silent_hours, f"{root}/reports")
+    micro_batch.start(counts, handler, f"{root}/checkpoint", output_mode="complete").awaitTermination()
+    return stream_sink.read_latest_batch(spark, f"{root}/reports", feed_report.REPORT_SCHEMA)
+
+
 def _running(spark, tables_dir, name, aggregate, finish=None, years=messages_src.ALL_YEARS) -> DataFrame:
     root = scratch_path(spark, f"cumulative_{name}")
     state = aggregate(_message_stream(spark, tables_dir, years, name))

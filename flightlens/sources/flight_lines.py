@@ -14,6 +14,8 @@ flagged lines, and ``clean`` keeps the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,24 @@ def flights_with(df: DataFrame, columns: list[str], value: str = "value") -> Dat
     return picked.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA])
 
 
-def parse_flight_fields(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def parse_flight_fields(
+    df: DataFrame,
+    value: str = "value",
+    keep: list[str] | None = None,
+    repairs: dict[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """Parse the text column ``value`` into the nine flight columns plus ``parse_error``.
 
-    ``keep`` lists input columns to carry in front of the parsed ones.
+    ``keep`` lists input columns to carry in front of the parsed ones. ``repairs`` changes the text of the named fields
+    before they are typed; a field that it makes null is missing, which is no error.
     """
     keep = list(keep or [])
+    repairs = repairs or {}
     split = df.select(*keep, split_fields(F.col(value)).alias("_fields"))
     raw = split.select(
         *keep,
         (F.size("_fields") < MIN_FIELDS).alias("_short"),
-        *[field(F.col("_fields"), i).alias(f"_raw_{name}") for i, name in enumerate(FLIGHT_COLUMNS)],
+        *[repairs.get(name, lambda x: x)(field(F.col("_fields"), i)).alias(f"_raw_{name}") for i, name in enumerate(FLIGHT_COLUMNS)],
     )
 
     def typed(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Command-line entry point for the stream jobs.
 
-    python -m flightlens.streaming.cli top_carriers_by_route --output /out/q23 \\
+    python -m flightlens.streaming.cli top_carriers_by_route --output /out/routes \\
         --option kafka.bootstrap.servers=broker:9092 --interval 30
 
 Per-batch jobs (``airport_traffic``, ``carrier_arrival_delay``,

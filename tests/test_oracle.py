@@ -10,15 +10,19 @@ import pytest
 from flightlens import queries as q
 from flightlens.operators import filters as op
 from flightlens.plans import analytics as a
+from flightlens.plans import connections as cn
 from flightlens.plans import itineraries as it
 from flightlens.plans import jobs as jb
 from flightlens.plans import line_numbers as ln
 from flightlens.plans import merge as mg
+from flightlens.plans import repair as rp
 from flightlens.plans import serving as sv
+from flightlens.plans import store_audit as sa
 from flightlens.sources import flight_lines as fl
 from flightlens.sources import messages as fm
 from flightlens.sources import serving_lines as sl
 from flightlens.streaming import cumulative as cu
+from flightlens.streaming import feed_report as fr
 from flightlens.streaming import landing as ld
 from flightlens.streaming import micro_batch as mb
 from tests.helpers import frame_rows, spark_rows
@@ -77,6 +81,10 @@ CASES = {
     "stream_ingest_flight_messages": (q.stream_ingest_flight_messages, ld.STREAM_INGEST_FLIGHT_MESSAGES_SQL),
     "merge_flight_sources_job": (q.merge_flight_sources_job, mg.MERGE_FLIGHT_SOURCES_SQL),
     "answer_all_questions_job": (q.answer_all_questions_job, jb.ANSWER_ALL_QUESTIONS_SQL),
+    "repair_flight_lines_job": (q.repair_flight_lines_job, rp.REPAIR_FLIGHT_LINES_SQL),
+    "audit_best_flight_store": (q.audit_best_flight_store, sa.AUDIT_BEST_FLIGHT_STORE_SQL),
+    "missed_connections": (q.missed_connections, cn.MISSED_CONNECTIONS_SQL),
+    "stream_feed_report": (q.stream_feed_report, fr.STREAM_FEED_REPORT_SQL),
     "flight_lines_line_numbers": (q.flight_lines_line_numbers, ln.FLIGHT_LINES_LINE_NUMBERS_SQL),
 }
 
